@@ -292,11 +292,14 @@ def scan_image_library(captures: DataFrame) -> DataFrame:
     return image_files(files.select(F.concat_ws("/", "host", "store").alias("library"), "name"))
 
 
+def bootable_image(name: Column) -> Column:
+    """Top-level, visible names ending in ``.iso`` (case-sensitive)."""
+    return name.endswith(".iso") & ~name.contains("/") & ~name.startswith(".")
+
+
 def image_files(files: DataFrame) -> DataFrame:
     """Keep top-level regular ``*.iso`` names; flag names with spaces (which mounts reject)."""
-    keep = (F.col("name").endswith(".iso") & ~F.col("name").contains("/")
-            & ~F.col("name").startswith("."))
-    return (files.filter(keep).select("library", "name").distinct()
+    return (files.filter(bootable_image(F.col("name"))).select("library", "name").distinct()
             .withColumn("has_space", F.col("name").contains(" ")))
 
 

@@ -28,13 +28,19 @@ def success_code(direction) -> F.Column:
     return expr
 
 
+def parse_submission(output: F.Column) -> tuple[F.Column, F.Column]:
+    """(rejected, job_id) of a submission reply: rejected when it mentions an error in
+    any case; otherwise the job id is the last word of its first quoted text."""
+    quoted = F.regexp_extract(output, r'"([^"]*)"', 1)
+    words = F.split(F.regexp_replace(quoted, r"\A\s+|\s+\z", ""), r"\s+")
+    rejected = F.lower(F.coalesce(output, F.lit(""))).contains("error")
+    return rejected, F.when(~rejected & (quoted != ""), F.element_at(words, -1))
+
+
 def submissions(events: DataFrame) -> DataFrame:
     """Submit events with the job id they started, or rejected when the reply has an error."""
     subs = events.filter(F.col("phase") == "submit")
-    quoted = F.regexp_extract("output", r'"([^"]*)"', 1)
-    words = F.split(F.regexp_replace(quoted, r"\A\s+|\s+\z", ""), r"\s+")
-    rejected = F.lower(F.coalesce("output", F.lit(""))).contains("error")
-    job_id = F.when(~rejected & (quoted != ""), F.element_at(words, -1))
+    rejected, job_id = parse_submission(F.col("output"))
     return subs.select("event_id", "host", "ts", "direction", rejected.alias("rejected"),
                        job_id.alias("job_id"))
 

@@ -25,6 +25,16 @@ from rackline.sources.tables import SCHEMAS
 ship_by_value(__name__)
 
 LATENESS = "6 hours"
+HEARTBEAT_ID = -1
+
+
+def heartbeat_or(cond: F.Column) -> F.Column:
+    """``cond``, or the row is a heartbeat.
+
+    Filters that do not mention event time are pushed below the watermark,
+    so every filter of a replayed stream must let the heartbeat through.
+    """
+    return cond | (F.col("event_id") == HEARTBEAT_ID)
 FLAG_SCHEMA = "gateway string, source_ip string, flagged_at timestamp, until timestamp"
 STATE_SCHEMA = ("pending_ts array<long>, pending_id array<long>, counted array<long>, "
                 "ban_until long, last_ts long")
@@ -38,6 +48,8 @@ def _to_us(series: pd.Series) -> list[int]:
 
 def _burst_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
     gateway, source = key
+    if gateway is None or source is None:
+        return
     if state.exists:
         pend_ts, pend_id, counted, ban_until, last_ts = state.get
         pend_ts, pend_id, counted = list(pend_ts or []), list(pend_id or []), list(counted or [])
@@ -85,23 +97,54 @@ def _burst_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
 
 def read_event_stream(spark: SparkSession, paths: list[str], table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Union of file streams over ``paths`` read with the table's declared schema."""
+    """Union of file streams over ``paths`` read with the table's declared schema.
+
+    A path naming a single Parquet file is streamed as its folder filtered to
+    that file name, since a file stream needs a folder.
+    """
+    import os
     streams = []
     for path in paths:
         reader = spark.readStream.schema(SCHEMAS[table])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        streams.append(reader.parquet(path))
+        local = path.replace("file:", "", 1) if path.startswith("file:") else path
+        if "://" not in local and os.path.isfile(local):
+            folder, name = os.path.split(local)
+            streams.append(reader.option("pathGlobFilter", name).parquet(folder))
+        else:
+            streams.append(reader.parquet(path))
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
     return out
 
 
+def write_heartbeat(spark: SparkSession, folder: str, table: str, ts: str = "2200-01-01 00:00:00",
+                    key_col: str | None = None) -> None:
+    """Write one heartbeat row far in event time into ``folder``.
+
+    A replay of a finished table appends it so the watermark passes every
+    real event and all pending state is decided. Its key columns are NULL
+    and every job drops it after the watermark.
+    """
+    schema = SCHEMAS[table]
+    row = {f.name: None for f in schema.fields}
+    frame = spark.createDataFrame([tuple(row.values())], schema).withColumn(
+        "ts", F.to_timestamp(F.lit(ts)))
+    for f in schema.fields:
+        if f.name == "event_id":
+            frame = frame.withColumn("event_id", F.lit(HEARTBEAT_ID).cast("long"))
+        elif f.dataType.simpleString() == "boolean":
+            frame = frame.withColumn(f.name, F.lit(False))
+    frame.coalesce(1).write.mode("errorifexists").parquet(folder)
+
+
 def burst_flags(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming flags: failed, non-loopback events keyed by (gateway, source)."""
     failures = (events.withWatermark("ts", lateness)
-                .filter(F.col("failed") & ~F.col("source_ip").startswith(LOOPBACK_PREFIX))
+                .filter(heartbeat_or(F.col("failed")
+                                     & ~F.col("source_ip").startswith(LOOPBACK_PREFIX)))
                 .select("event_id", "gateway", "source_ip", "ts"))
     return failures.groupBy("gateway", "source_ip").applyInPandasWithState(
         _burst_state, FLAG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
@@ -115,7 +158,8 @@ def hourly_stream(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """
     unique = (events.select("event_id", "gateway", "source_ip", "ts", "failed")
               .withWatermark("ts", lateness)
-              .dropDuplicatesWithinWatermark(["event_id"]))
+              .dropDuplicatesWithinWatermark(["event_id"])
+              .filter(F.col("event_id") != HEARTBEAT_ID))
     return (unique.groupBy("gateway", F.window("ts", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.count_if("failed").alias("failures"),
@@ -125,6 +169,18 @@ def hourly_stream(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
                     F.col("sources").cast("long")))
 
 
+def _drain(query) -> None:
+    """Process everything available, including the batches that only advance the
+    watermark and fire timeouts, then stop the query."""
+    try:
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_to_table(stream: DataFrame, out_path: str, checkpoint: str,
                  partition_by: list[str] | None = None) -> None:
     """Run a streaming query over everything available and append it to a Parquet table.
@@ -134,10 +190,8 @@ def run_to_table(stream: DataFrame, out_path: str, checkpoint: str,
     """
     writer = (stream.writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).outputMode("append")
-              .trigger(availableNow=True))
+              .trigger(processingTime="0 seconds"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    _drain(query)
