@@ -22,7 +22,8 @@ def session_conflicts(sessions: DataFrame, bucket_s: int = BUCKET_S) -> DataFram
     so it appears once. Only pairs sharing a bucket are compared, never all
     pairs of a resource.
     """
-    s = sessions.dropDuplicates(["session_id"]).filter(F.col("ended") > F.col("started"))
+    s = (sessions.dropDuplicates(["session_id"]).filter(F.col("ended") > F.col("started"))
+         .withColumn("exclusive", F.coalesce(F.col("exclusive"), F.lit(False))))
     first_b = F.floor(F.col("started").cast("long") / bucket_s)
     last_b = F.floor((F.col("ended").cast("double") - 1e-6) / bucket_s)
     listed = s.select("session_id", "resource_key", "started", "ended", "exclusive",
