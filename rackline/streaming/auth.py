@@ -137,7 +137,7 @@ def write_heartbeat(spark: SparkSession, folder: str, table: str, ts: str = "220
             frame = frame.withColumn("event_id", F.lit(HEARTBEAT_ID).cast("long"))
         elif f.dataType.simpleString() == "boolean":
             frame = frame.withColumn(f.name, F.lit(False))
-    frame.coalesce(1).write.mode("errorifexists").parquet(folder)
+    frame.coalesce(1).write.mode("append").parquet(folder)
 
 
 def burst_flags(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
