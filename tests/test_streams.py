@@ -16,18 +16,20 @@ from rackline.streaming import jobs as SJ
 from tests.conftest import rows
 
 
-def _split_files(df, folder, parts):
-    """Write ``df`` as ``parts`` files that arrive in event_id order (event_id follows event
-    time, so late rows stay within the table's own lateness). Each file after the first
-    also repeats copies of the last rows of the one before."""
-    lo, hi = df.agg(F.min("event_id"), F.max("event_id")).first()
+def _split_files(df, folder, parts, by_time=False):
+    """Write ``df`` as ``parts`` files that arrive in order of event_id (which follows event
+    time in auth_events) or, with ``by_time``, of ts (job_events ids do not follow time).
+    Each file after the first also repeats copies of the last rows of the one before, so
+    those copies arrive late, within the stream's lateness."""
+    order = F.unix_micros("ts") if by_time else F.col("event_id")
+    overlap = 20 * 60 * 1_000_000 if by_time else 20
+    lo, hi = df.agg(F.min(order), F.max(order)).first()
     width = (hi - lo) // parts + 1
     for p in range(parts):
         start, end = lo + p * width, lo + (p + 1) * width
-        chunk = df.filter((F.col("event_id") >= start) & (F.col("event_id") < end))
+        chunk = df.filter((order >= start) & (order < end))
         if p:
-            chunk = chunk.unionByName(df.filter((F.col("event_id") >= start - 20)
-                                                & (F.col("event_id") < start)))
+            chunk = chunk.unionByName(df.filter((order >= start - overlap) & (order < start)))
         chunk.coalesce(1).write.mode("append").parquet(folder)
 
 
@@ -69,7 +71,7 @@ def test_burst_stream_with_restart_equals_batch(spark, sf001):
 def test_job_stream_equals_batch(spark, sf001):
     events = Tables(spark, sf001).job_events
     work = tempfile.mkdtemp(prefix="stream-jobs-")
-    _split_files(events, f"{work}/in", 4)
+    _split_files(events, f"{work}/in", 4, by_time=True)
     got = _replay(spark, f"{work}/in", "job_events", SJ.job_outcome_stream, work)
     assert got.count() == got.select("event_id").distinct().count()
     assert rows(got) == rows(J.job_outcomes(events).select(*got.columns))
