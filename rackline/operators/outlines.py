@@ -54,8 +54,8 @@ def document_outlines(documents: DataFrame, text_col: str = "text") -> DataFrame
     title = F.when(F.instr("line", " ") > 0,
                    F.col("line").substr(F.instr("line", " ") + 1, F.lit(1 << 30))) \
         .otherwise(F.col("line"))
-    indent = F.repeat(F.lit(" "), (F.least(level, F.lit(5)) - 1) * 2)
     out = headings.select("doc_id", "line_no", level.cast("int").alias("level"),
                           title.alias("title"), anchor(F.col("line")).alias("anchor"))
+    indent = F.repeat(F.lit(" "), (F.least(F.col("level"), F.lit(5)) - 1) * 2)
     return out.withColumn("entry", F.concat(indent, F.lit("- ["), F.col("title"), F.lit("](#"),
                                             F.col("anchor"), F.lit(")")))
