@@ -151,7 +151,8 @@ def match_arp(observations: DataFrame, labels: DataFrame) -> DataFrame:
     ``observations``: project, ip, mac. ``labels``: project, resource, label,
     where the label names ports as ``Role <MAC>`` or ``Role: <MAC>``. The
     key includes the project because all projects share one subnet. Unknown
-    MACs are kept with NULL resource.
+    MACs are kept with NULL resource. Repeated sightings of one (project,
+    ip, mac) collapse to one row before the join, map-side.
     """
     mac_re = r"([A-Za-z][A-Za-z0-9_-]*):?\s+((?:[0-9A-Fa-f]{2}[:-]){5}[0-9A-Fa-f]{2})"
     ports = labels.select("project", "resource", F.explode(F.arrays_zip(
@@ -159,6 +160,7 @@ def match_arp(observations: DataFrame, labels: DataFrame) -> DataFrame:
         F.regexp_extract_all("label", F.lit(mac_re), F.lit(2)).alias("mac"))).alias("_p"))
     ports = ports.select("project", "resource", F.col("_p.role").alias("port_role"),
                          F.upper(F.translate(F.col("_p.mac"), "-", ":")).alias("_mac"))
-    seen = observations.withColumn("_mac", F.upper(F.translate(F.col("mac"), "-", ":")))
+    seen = (observations.select("project", "ip", "mac").distinct()
+            .withColumn("_mac", F.upper(F.translate(F.col("mac"), "-", ":"))))
     return (seen.join(ports, ["project", "_mac"], "left")
             .select("project", "ip", "mac", "resource", "port_role"))
