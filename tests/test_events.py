@@ -146,3 +146,23 @@ def test_address_pools(spark):
     assert got["192.168.212.130"] == "static" and got["192.168.212.1"] == "gateway"
     assert got["192.168.212.2"] == "pptp_server" and got["192.168.212.9"] == "pptp_client"
     assert got["192.168.213.77"] == "wireguard"
+
+
+def test_segments_cross_buckets(spark, sf001):
+    """Segments found bucket by bucket equal a key-wide scan of gaps, for buckets far
+    smaller than a segment (so most segments span many buckets)."""
+    df = pq.read_table(f"{sf001}/auth_events.parquet").to_pandas().drop_duplicates("event_id")
+    df = df[df.failed & ~df.source_ip.str.startswith("127.")]
+    df["us"] = df.ts.astype("datetime64[us, UTC]").astype("int64")
+    expected = set()
+    for (g, s), grp in df.groupby(["gateway", "source_ip"]):
+        start, prev = None, None
+        for e, t in grp.sort_values(["us", "event_id"])[["event_id", "us"]].itertuples(index=False):
+            if prev is None or t - prev > A.BAN_US + A.WINDOW_US:
+                start = t
+            prev = t
+            expected.add((e, start))
+    failures = A.counted_failures(Tables(spark, sf001).auth_events).dropDuplicates(["event_id"])
+    for bucket_us in (10 * 60 * 1_000_000, A.SEGMENT_BUCKET_US):
+        got = A._segments(failures, bucket_us).select("event_id", "_segment").collect()
+        assert {tuple(r) for r in got} == expected and len(got) == len(expected)
