@@ -166,3 +166,20 @@ def test_segments_cross_buckets(spark, sf001):
     for bucket_us in (10 * 60 * 1_000_000, A.SEGMENT_BUCKET_US):
         got = A._segments(failures, bucket_us).select("event_id", "_segment").collect()
         assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
+def test_daily_sources_estimate_within_bounds(spark, sf001):
+    df = pq.read_table(f"{sf001}/auth_events.parquet").to_pandas().drop_duplicates("event_id")
+    df["day"] = df.ts.dt.tz_convert("UTC").dt.date if df.ts.dt.tz is not None else df.ts.dt.date
+    exact = df.groupby(["gateway", "day"]).agg(sources=("source_ip", "nunique"),
+                                              attempts=("event_id", "size"))
+    exact = exact.sort_index()
+    for rsd in (None, 0.02):
+        got = A.distinct_sources_daily_approx(Tables(spark, sf001).auth_events, rsd).toPandas()
+        got = got.set_index(["gateway", "day"]).sort_index()
+        assert list(got.index) == list(exact.index)
+        assert (got.attempts == exact.attempts).all()
+        err = (got.sources - exact.sources).abs() / exact.sources
+        assert (err <= 0.05).mean() >= 0.95 and (err <= 0.15).all()
+        if rsd is None:
+            assert (err == 0).all()
