@@ -174,7 +174,7 @@ def test_daily_sources_estimate_within_bounds(spark, sf001):
     exact = df.groupby(["gateway", "day"]).agg(sources=("source_ip", "nunique"),
                                               attempts=("event_id", "size"))
     exact = exact.sort_index()
-    for rsd in (None, 0.02):
+    for rsd in (None, 0.01):
         got = A.distinct_sources_daily_approx(Tables(spark, sf001).auth_events, rsd).toPandas()
         got = got.set_index(["gateway", "day"]).sort_index()
         assert list(got.index) == list(exact.index)
