@@ -42,7 +42,11 @@ def last_setting(env: Column, key: str) -> Column:
 
 
 def last_wins(pairs: Column) -> Column:
-    """Keep, for every key, only its last pair; order of survivors is kept."""
+    """Keep, for every key, only its last pair; order of survivors is kept.
+
+    ``pairs`` is evaluated again inside the lambda, so pass a column
+    reference, not the parsing expression.
+    """
     return F.filter(
         pairs,
         lambda x, i: ~F.exists(

@@ -174,9 +174,12 @@ def decode_slot_settings(slots: DataFrame) -> DataFrame:
                        lambda k, v: F.struct(k.alias("key"), v.alias("value"))),
             F.array().cast("array<struct<key:string,value:string>>")),
     )
-    flagged = F.exists(pairs, lambda p: p["key"] == PASSWORD_KEY)
-    kept = S.last_wins(F.filter(pairs, lambda p: p["key"] != PASSWORD_KEY))
-    return (slots.select("slot_id", flagged.alias("flagged"), F.explode(kept).alias("p"))
+    parsed = slots.select("slot_id", pairs.alias("_pairs"))
+    flagged = F.exists("_pairs", lambda p: p["key"] == PASSWORD_KEY)
+    unlocked = parsed.select("slot_id", flagged.alias("flagged"),
+                             F.filter("_pairs", lambda p: p["key"] != PASSWORD_KEY).alias("_pairs"))
+    kept = S.last_wins(F.col("_pairs"))
+    return (unlocked.select("slot_id", "flagged", F.explode(kept).alias("p"))
             .select("slot_id", F.col("p.key").alias("key"), F.col("p.value").alias("value"),
                     "flagged"))
 
