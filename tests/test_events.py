@@ -183,3 +183,36 @@ def test_daily_sources_estimate_within_bounds(spark, sf001):
         assert (err <= 0.05).mean() >= 0.95 and (err <= 0.15).all()
         if rsd is None:
             assert (err == 0).all()
+
+
+EVENT_QUERIES = ["job_outcomes", "top_failing_sources", "vpn_config_history"]
+
+
+def _duck_rows(root, sql):
+    import os
+
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in os.listdir(root):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{root}/{f}'")
+    rel = con.execute(sql)
+    norm = [tuple(v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+                  if isinstance(v, dt.datetime) and v.tzinfo else v for v in r)
+            for r in rel.fetchall()]
+    return [d[0] for d in rel.description], sorted(norm, key=repr)
+
+
+def test_event_jobs_match_reference_sql(spark, sf001):
+    from rackline.plans import events as plans
+    from rackline.plans import events_sql
+    for name in EVENT_QUERIES + ["distinct_sources_daily"]:
+        job = name + "_approx" if name == "distinct_sources_daily" else name
+        got = getattr(plans, job)(spark, sf001)
+        cols, want = _duck_rows(sf001, getattr(events_sql, name.upper() + "_SQL"))
+        assert cols == got.columns, name
+        assert rows(got) == want, name
+    hourly = A.auth_failures_hourly(Tables(spark, sf001).auth_events)
+    cols, want = _duck_rows(sf001, events_sql.AUTH_FAILURES_HOURLY_SQL)
+    assert cols == hourly.columns and rows(hourly) == want
