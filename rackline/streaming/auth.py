@@ -36,8 +36,10 @@ def heartbeat_or(cond: F.Column) -> F.Column:
     """
     return cond | (F.col("event_id") == HEARTBEAT_ID)
 FLAG_SCHEMA = "gateway string, source_ip string, flagged_at timestamp, until timestamp"
-STATE_SCHEMA = ("pending_ts array<long>, pending_id array<long>, counted array<long>, "
-                "ban_until long, last_ts long")
+STATE_SCHEMA = ("pend_src array<string>, pend_ts array<long>, pend_id array<long>, "
+                "srcs array<string>, counted array<array<long>>, ban_until array<long>, "
+                "last_ts array<long>")
+SOURCE_BUCKETS = 2
 
 
 def _to_us(series: pd.Series) -> list[int]:
@@ -47,52 +49,70 @@ def _to_us(series: pd.Series) -> list[int]:
 
 
 def _burst_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    gateway, source = key
-    if gateway is None or source is None:
+    """State of one gateway's bucket of sources; the rule still runs per source.
+
+    Buffered rows are (source, ts, event_id); each source keeps its counted
+    failure times, ban end and last processed time.
+    """
+    gateway = key[0]
+    if gateway is None:
         return
     if state.exists:
-        pend_ts, pend_id, counted, ban_until, last_ts = state.get
-        pend_ts, pend_id, counted = list(pend_ts or []), list(pend_id or []), list(counted or [])
+        cols = [list(c or []) for c in state.get]
     else:
-        pend_ts, pend_id, counted, ban_until, last_ts = [], [], [], None, None
+        cols = [[] for _ in range(7)]
+    pend_src, pend_ts, pend_id, srcs, counted, ban_until, last_ts = cols
+    per_source = {s: [list(c or []), b, t] for s, c, b, t in zip(srcs, counted, ban_until, last_ts)}
     seen = set(pend_id)
     if not state.hasTimedOut:
         for pdf in batches:
-            for t, e in zip(_to_us(pdf["ts"]), pdf["event_id"].tolist()):
-                if e not in seen:
-                    seen.add(e)
-                    pend_ts.append(t)
-                    pend_id.append(e)
+            for src, t, e in zip(pdf["source_ip"].tolist(), _to_us(pdf["ts"]),
+                                 pdf["event_id"].tolist()):
+                if src is None or e in seen:
+                    continue
+                seen.add(e)
+                pend_src.append(src)
+                pend_ts.append(t)
+                pend_id.append(e)
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    order = sorted(range(len(pend_ts)), key=lambda i: (pend_ts[i], pend_id[i]))
-    flags: list[int] = []
-    keep_ts, keep_id = [], []
+    order = sorted(range(len(pend_ts)), key=lambda i: (pend_src[i], pend_ts[i], pend_id[i]))
+    flags: list[tuple[str, int]] = []
+    keep = ([], [], [])
     for i in order:
-        t = pend_ts[i]
+        src, t = pend_src[i], pend_ts[i]
         if t >= watermark_us:
-            keep_ts.append(t)
-            keep_id.append(pend_id[i])
+            for lst, v in zip(keep, (src, t, pend_id[i])):
+                lst.append(v)
             continue
-        last_ts = t
-        if ban_until is not None and t < ban_until:
+        entry = per_source.setdefault(src, [[], None, None])
+        window, ban, _ = entry
+        entry[2] = t
+        if ban is not None and t < ban:
             continue
-        counted = [c for c in counted if c >= t - WINDOW_US]
-        counted.append(t)
-        if len(counted) >= THRESHOLD:
-            flags.append(t)
-            ban_until = t + BAN_US
-            counted = []
-    idle = not keep_ts and (last_ts is None or last_ts < watermark_us - BAN_US - WINDOW_US)
-    if idle:
+        window = [c for c in window if c >= t - WINDOW_US]
+        window.append(t)
+        if len(window) >= THRESHOLD:
+            flags.append((src, t))
+            entry[1] = t + BAN_US
+            window = []
+        entry[0] = window
+    waiting = set(keep[0])
+    live = {s: v for s, v in per_source.items()
+            if s in waiting or (v[2] is not None and v[2] >= watermark_us - BAN_US - WINDOW_US)}
+    if not keep[0] and not live:
         state.remove()
     else:
-        state.update((keep_ts, keep_id, counted, ban_until, last_ts))
-        wake_us = (min(keep_ts) if keep_ts else last_ts + BAN_US + WINDOW_US) + 1000
+        names = sorted(live)
+        state.update((keep[0], keep[1], keep[2], names, [live[n][0] for n in names],
+                      [live[n][1] for n in names], [live[n][2] for n in names]))
+        wakes = list(keep[1]) + [v[2] + BAN_US + WINDOW_US for v in live.values()
+                                 if v[2] is not None]
+        wake_us = min(wakes) + 1000
         state.setTimeoutTimestamp(max(wake_us // 1000, state.getCurrentWatermarkMs() + 1))
     if flags:
-        at = pd.to_datetime(pd.Series(flags, dtype="int64"), unit="us")
-        yield pd.DataFrame({"gateway": gateway, "source_ip": source, "flagged_at": at,
-                            "until": at + pd.Timedelta(microseconds=BAN_US)})
+        at = pd.to_datetime(pd.Series([t for _, t in flags], dtype="int64"), unit="us")
+        yield pd.DataFrame({"gateway": gateway, "source_ip": [s for s, _ in flags],
+                            "flagged_at": at, "until": at + pd.Timedelta(microseconds=BAN_US)})
 
 
 def read_event_stream(spark: SparkSession, paths: list[str], table: str,
@@ -140,13 +160,22 @@ def write_heartbeat(spark: SparkSession, folder: str, table: str, ts: str = "220
     frame.coalesce(1).write.mode("append").parquet(folder)
 
 
-def burst_flags(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming flags: failed, non-loopback events keyed by (gateway, source)."""
+def burst_flags(events: DataFrame, lateness: str = LATENESS,
+                buckets: int = SOURCE_BUCKETS) -> DataFrame:
+    """Streaming flags: failed, non-loopback events, state keyed by (gateway, source bucket).
+
+    Sources are hashed into ``buckets`` per gateway, so the state function
+    is called once per bucket rather than once per source; one source
+    always stays in one bucket, as its rule is sequential. Each call has a
+    fixed cost of about a millisecond, so few buckets are fastest; more
+    buckets spread a gateway that carries a large share of the logins.
+    """
     failures = (events.withWatermark("ts", lateness)
                 .filter(heartbeat_or(F.col("failed")
                                      & ~F.col("source_ip").startswith(LOOPBACK_PREFIX)))
                 .select("event_id", "gateway", "source_ip", "ts"))
-    return failures.groupBy("gateway", "source_ip").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("source_ip"), F.lit(buckets)).alias("_bucket")
+    return failures.select("*", bucket).groupBy("gateway", "_bucket").applyInPandasWithState(
         _burst_state, FLAG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
