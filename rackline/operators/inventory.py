@@ -357,3 +357,21 @@ def enrol_vm_plan(described: DataFrame) -> DataFrame:
         F.when(ok, 4).otherwise(0).cast("int").alias("connections"),
         F.when(ok, 17).otherwise(0).cast("int").alias("parameters"),
     )
+
+
+STALE_AFTER_S = 24 * 3600
+
+
+def capture_freshness(captures: DataFrame, stale_after_s: int = STALE_AFTER_S) -> DataFrame:
+    """Newest capture of every (host, kind), its age at the newest capture of all, and
+    whether that age exceeds ``stale_after_s`` (age in whole seconds, rounded down).
+
+    Both maxima combine map-side; the overall maximum is one row, so
+    broadcasting it is bounded.
+    """
+    latest = captures.groupBy("host", "kind").agg(F.max("ts").alias("latest_ts"))
+    newest = captures.agg(F.max("ts").alias("_now"))
+    age_us = F.unix_micros("_now") - F.unix_micros("latest_ts")
+    return latest.crossJoin(F.broadcast(newest)).select(
+        "host", "kind", "latest_ts", F.floor(age_us / 1_000_000).cast("long").alias("age_s"),
+        (age_us > stale_after_s * 1_000_000).alias("stale"))

@@ -74,3 +74,8 @@ def audit_vpn_peers(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_addresses(spark: SparkSession, root: str) -> DataFrame:
     return N.classify_addresses(N.gateway_addresses(Tables(spark, root).vpn_versions))
+
+
+def active_bans(spark: SparkSession, root: str) -> DataFrame:
+    """The sources banned on each gateway at its newest login time."""
+    return A.active_bans(Tables(spark, root).auth_events)

@@ -130,3 +130,8 @@ def enrol_servers(spark: SparkSession, root: str, out_dir: str | None = None) ->
     from rackline.plans.catalog import enrol_servers as run
     return run(spark, root, out_dir)
 
+
+
+def capture_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Age of each host's newest capture of every kind, flagging stale inventory."""
+    return V.capture_freshness(Tables(spark, root).captures)

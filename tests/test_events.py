@@ -216,3 +216,19 @@ def test_event_jobs_match_reference_sql(spark, sf001):
     hourly = A.auth_failures_hourly(Tables(spark, sf001).auth_events)
     cols, want = _duck_rows(sf001, events_sql.AUTH_FAILURES_HOURLY_SQL)
     assert cols == hourly.columns and rows(hourly) == want
+
+
+def test_active_bans_equal_brute_force(spark, sf001):
+    df = pq.read_table(f"{sf001}/auth_events.parquet").to_pandas()
+    df["us"] = df.ts.astype("datetime64[us, UTC]").astype("int64")
+    as_of = df.groupby("gateway").us.max()
+    f = df.drop_duplicates("event_id")
+    f = f[f.failed & ~f.source_ip.str.startswith("127.")]
+    expected = set()
+    for (g, s), grp in f.groupby(["gateway", "source_ip"]):
+        for t in A.scan_flags(grp.sort_values(["us", "event_id"]).us.to_numpy()):
+            if t <= as_of[g] < t + A.BAN_US:
+                expected.add((g, s, t, int(as_of[g])))
+    got = A.active_bans(Tables(spark, sf001).auth_events).select(
+        "gateway", "source_ip", F.unix_micros("flagged_at"), F.unix_micros("as_of")).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)

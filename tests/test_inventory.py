@@ -144,3 +144,22 @@ def test_reply_checks(spark):
                      ("h", None, None, "command_reply", 3, None)])
     got = rows(K.classify_command_results(c), "capture_id", "ack", "submit")
     assert got == [(1, False, True), (2, True, True), (3, False, False), (4, False, True)]
+
+
+def test_capture_freshness_matches_reference_sql(spark, sf001):
+    import duckdb
+
+    from rackline.operators.inventory import capture_freshness
+    from rackline.plans.inventory_sql import CAPTURE_FRESHNESS_SQL
+    from rackline.sources.tables import Tables
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW captures AS SELECT * FROM '{sf001}/captures.parquet'")
+    rel = con.execute(CAPTURE_FRESHNESS_SQL)
+    want = sorted((tuple(v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+                         if isinstance(v, dt.datetime) and v.tzinfo else v for v in r)
+                   for r in rel.fetchall()), key=repr)
+    got = capture_freshness(Tables(spark, sf001).captures)
+    assert [d[0] for d in rel.description] == got.columns
+    assert rows(got) == want
+    assert any(r[-1] for r in want) and not all(r[-1] for r in want)
