@@ -7,6 +7,7 @@ import re
 from rackline.operators.network import match_arp
 from tests.conftest import rows
 
+# Made-up resource labels and scan sightings for the test.
 LABELS = [
     ("alpha", "r640-01", "Mgmt AA:BB:CC:00:00:01, NIC1: aa-bb-cc-00-00-02"),
     ("alpha", "r640-02", "Mgmt: AA:BB:CC:00:00:03 spare port"),

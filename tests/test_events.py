@@ -47,6 +47,7 @@ def test_job_outcomes(spark):
 
 
 def auth(spark, items):
+    """Made-up login events for the test: (gateway, source, minute, failed) items."""
     return spark.createDataFrame(
         [(i + 1, g, s, T0 + dt.timedelta(minutes=m), None, f) for i, (g, s, m, f) in enumerate(items)],
         AUTH_SCHEMA)

@@ -113,6 +113,7 @@ def test_image_library_rules(spark):
 
 
 def test_driver_command_parsing(spark):
+    # Made-up console command lines and secret references for the test.
     cmds = ["idrac-ssh.sh -h h -u op -p secret-ref-1",
             "idrac-ssh.sh -h h: -u op -p secret-ref-1",
             "idrac-ssh.sh  -h h:2222 -u op -p secret-ref-1 -h h2",

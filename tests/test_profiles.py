@@ -11,6 +11,7 @@ from rackline.sources.tables import Tables
 from tests.conftest import rows
 
 T0 = dt.datetime(2026, 3, 1)
+# A made-up firmware profile for the test, with a commented-out password line.
 DOC = """<SystemConfiguration Model="X">
 <!-- <Attribute Name="Users.3#Password">******</Attribute> -->
 <Component FQDD="iDRAC.Embedded.1">

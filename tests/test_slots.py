@@ -100,6 +100,7 @@ def test_ordered_scan_matches_running_window(spark):
 
 
 def test_settings_decode_and_extract(spark):
+    # Made-up settings, key text and password for the test.
     env = 'PAGW_A="1" PAGW_KEY="-----BEGIN\nsecret-ref-1\n-----END\n" PAGW_A="2" PAGW_A2="x" '
     slots = spark.createDataFrame([(1, "10.0.0.1", False, env),
                                    (2, "10.0.0.2", False, 'PAGW_PASSWORD="secret-ref-p" PAGW_B="b" ')],
