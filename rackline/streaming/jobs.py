@@ -41,6 +41,8 @@ def _job_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
     host, job_key = key
     if host is None:
         return
+    # Submissions without a job id share the NULL key of their host; no poll matches it.
+    job_id = job_key
     if state.exists:
         cols = [list(c or []) for c in state.get]
     else:
@@ -76,9 +78,9 @@ def _job_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
                 if t <= p <= t + DEADLINE_US and code is not None and code in o]
         first = min(hits) if hits else None
         if first is not None and first < wm:
-            rows.append((e, host, job_key, "completed", first))
+            rows.append((e, host, job_id, "completed", first))
         elif first is None and t + DEADLINE_US < wm:
-            rows.append((e, host, job_key, "timed_out", None))
+            rows.append((e, host, job_id, "timed_out", None))
         else:
             for lst, v in zip(keep, (e, t, code, rej)):
                 lst.append(v)
@@ -110,7 +112,7 @@ def job_outcome_stream(events: DataFrame, lateness: str = LATENESS) -> DataFrame
     rejected, job_id = parse_submission(F.col("output"))
     subs = timed.filter(heartbeat_or(F.col("phase") == "submit")).select(
         "event_id", "host", "ts", F.lit("submit").alias("phase"),
-        F.coalesce(job_id, F.concat(F.lit("#"), F.col("event_id").cast("string"))).alias("job_key"),
+        job_id.alias("job_key"),
         success_code(F.col("direction")).alias("code"), rejected.alias("rejected"),
         F.lit(None).cast("string").alias("out"))
     out = F.upper(F.coalesce("output", F.lit("")))
