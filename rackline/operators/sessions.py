@@ -59,24 +59,47 @@ def setting_states(captures: DataFrame) -> DataFrame:
                        F.when(F.trim(lc).isin(*valid), F.trim(lc)).alias("lc"))
 
 
-def unsafe_state_intervals(states: DataFrame) -> DataFrame:
+STATE_BUCKET_US = 24 * 3600 * 1_000_000
+
+
+def unsafe_state_intervals(states: DataFrame, bucket_us: int = STATE_BUCKET_US) -> DataFrame:
     """Periods when both VNC and the lifecycle controller were enabled, per host.
 
     Each switch is carried forward from its last reading; an interval opens
     where both become enabled and closes at the next reading that turns
-    either off (NULL end when that never happens). The windows span one
-    host's readings.
+    either off (NULL end when that never happens). Readings are split into
+    (host, day) buckets so a host with most of the readings is spread over
+    tasks: the carry inside a bucket is a window over the bucket, and the
+    switches at the end of earlier buckets come from a per-bucket summary of
+    the same shuffled rows, scanned per host. Only the transitions, far
+    fewer than readings, are ordered per host to pair each start with its end.
     """
-    w = Window.partitionBy("host").orderBy("ts", "capture_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = (states.filter(F.col("vnc").isNotNull() | F.col("lc").isNotNull())
-              .withColumn("_vnc", F.last("vnc", ignorenulls=True).over(upto))
-              .withColumn("_lc", F.last("lc", ignorenulls=True).over(upto))
-              .withColumn("_both", F.coalesce((F.col("_vnc") == "Enabled")
-                                              & (F.col("_lc") == "Enabled"), F.lit(False))))
-    edges = filled.withColumn("_prev", F.coalesce(F.lag("_both").over(w), F.lit(False)))
-    marks = edges.filter(F.col("_both") != F.col("_prev")).select(
-        "host", "ts", "capture_id", "_both")
-    paired = marks.withColumn("_next_ts", F.lead("ts").over(w))
+    part = ["host", "_b"]
+    w_in = Window.partitionBy(*part).orderBy("ts", "capture_id")
+    upto = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_key = Window.partitionBy("host").orderBy("_b")
+    readings = (states.filter(F.col("vnc").isNotNull() | F.col("lc").isNotNull())
+                .withColumn("_b", F.floor(F.unix_micros("ts") / bucket_us))
+                .filter(F.col("_b").isNotNull() & F.col("host").isNotNull())
+                .withColumn("_vnc", F.last("vnc", ignorenulls=True).over(upto))
+                .withColumn("_lc", F.last("lc", ignorenulls=True).over(upto)))
+    order = F.struct("ts", "capture_id")
+    summary = readings.groupBy(*part).agg(F.max_by("_vnc", order).alias("_bv"),
+                                          F.max_by("_lc", order).alias("_bl"))
+    before = w_key.rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*part,
+                             F.last("_bv", ignorenulls=True).over(before).alias("_cv"),
+                             F.last("_bl", ignorenulls=True).over(before).alias("_cl"))
+
+    def enabled(vnc, lc):
+        return F.coalesce((vnc == "Enabled") & (lc == "Enabled"), F.lit(False))
+
+    both = enabled(F.coalesce("_vnc", "_cv"), F.coalesce("_lc", "_cl"))
+    filled = readings.join(carried, part).withColumn("_both", both)
+    prev = F.coalesce(F.lag("_both").over(w_in), enabled(F.col("_cv"), F.col("_cl")))
+    marks = (filled.withColumn("_prev", prev).filter(F.col("_both") != F.col("_prev"))
+             .select("host", "ts", "capture_id", "_both"))
+    w_marks = Window.partitionBy("host").orderBy("ts", "capture_id")
+    paired = marks.withColumn("_next_ts", F.lead("ts").over(w_marks))
     return paired.filter(F.col("_both")).select(
         "host", F.col("ts").alias("start"), F.col("_next_ts").alias("end"))

@@ -233,3 +233,33 @@ def test_active_bans_equal_brute_force(spark, sf001):
     got = A.active_bans(Tables(spark, sf001).auth_events).select(
         "gateway", "source_ip", F.unix_micros("flagged_at"), F.unix_micros("as_of")).collect()
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
+def test_unsafe_intervals_equal_replay(spark, sf001):
+    """Intervals equal a reading-by-reading replay of each host's switches, for buckets
+    much smaller than the gaps between readings and for the default bucket."""
+    states = S.setting_states(Tables(spark, sf001).captures)
+    frame = states.toPandas()
+    expected = []
+    for host, grp in frame.groupby("host"):
+        vnc = lc = None
+        start = None
+        for r in grp.sort_values(["ts", "capture_id"]).itertuples(index=False):
+            if r.vnc is None and r.lc is None:
+                continue
+            vnc = r.vnc if r.vnc is not None else vnc
+            lc = r.lc if r.lc is not None else lc
+            both = vnc == "Enabled" and lc == "Enabled"
+            if both and start is None:
+                start = r.ts
+            elif not both and start is not None:
+                expected.append((host, start.to_pydatetime(), r.ts.to_pydatetime()))
+                start = None
+        if start is not None:
+            expected.append((host, start.to_pydatetime(), None))
+    expected = sorted(expected, key=repr)
+    assert expected
+    for bucket_us in (3600 * 1_000_000, None):
+        got = (S.unsafe_state_intervals(states) if bucket_us is None
+               else S.unsafe_state_intervals(states, bucket_us))
+        assert rows(got) == expected
