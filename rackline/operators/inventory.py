@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rackline.functions import settings as S
 from rackline.functions.text import split_ws, url_decode_keep_plus, ws_field
-from rackline.sources.captures import latest_line_arrays, latest_lines
+from rackline.sources.captures import latest_line_arrays, latest_lines, line_arrays
 
 SNAPSHOT_NAME_FORMAT = "'Snap-'yyyy-MM-dd-HH'h'-mm'min'-ss'sec'"
 BACKUP_NAME_PATTERN = r"\Avzdump-qemu-\d+-(\d{4}_\d{2}_\d{2}-\d{2}_\d{2}_\d{2})\."
@@ -375,3 +375,48 @@ def capture_freshness(captures: DataFrame, stale_after_s: int = STALE_AFTER_S) -
     return latest.crossJoin(F.broadcast(newest)).select(
         "host", "kind", "latest_ts", F.floor(age_us / 1_000_000).cast("long").alias("age_s"),
         (age_us > stale_after_s * 1_000_000).alias("stale"))
+
+
+CONFIG_SETTING = r"\A([a-z][a-z0-9_]*): ?(.*)\z"
+
+
+def vm_config_changes(captures: DataFrame) -> DataFrame:
+    """Settings that changed between consecutive readable configurations of each VM.
+
+    A configuration capture is readable when it has at least one ``key:
+    value`` line, so error text and empty output are skipped; a key repeated
+    in one capture keeps its first value. Consecutive readable captures of a
+    VM, in (ts, capture_id) order, are compared key by key: ``added``,
+    ``removed`` or ``changed``, with the old and new values. Only the small
+    per-capture headers are ordered per VM; the settings meet their
+    predecessor's by a join on (capture pair, key).
+    """
+    configs = (captures.filter((F.col("kind") == "vm_config") & F.col("vm_id").isNotNull())
+               .dropDuplicates(["capture_id"]))
+    lines = line_arrays(configs).select("host", "vm_id", "capture_id", "ts",
+                                         F.posexplode("lines").alias("_i", "_l"))
+    settings = (lines.filter(F.col("_l").rlike(CONFIG_SETTING))
+                .select("host", "vm_id", "capture_id", "ts", "_i",
+                        F.regexp_extract("_l", CONFIG_SETTING, 1).alias("key"),
+                        F.regexp_extract("_l", CONFIG_SETTING, 2).alias("value"))
+                .groupBy("host", "vm_id", "capture_id", "ts", "key")
+                .agg(F.min_by("value", "_i").alias("value")))
+    w = Window.partitionBy("host", "vm_id").orderBy("ts", "capture_id")
+    heads = (settings.select("host", "vm_id", "capture_id", "ts").distinct()
+             .withColumn("prev_capture_id", F.lag("capture_id").over(w))
+             .filter(F.col("prev_capture_id").isNotNull()))
+    new = settings.join(heads, ["host", "vm_id", "capture_id", "ts"]).select(
+        "host", "vm_id", "capture_id", "ts", "prev_capture_id", "key",
+        F.col("value").alias("new_value"))
+    old = settings.select("host", "vm_id", F.col("capture_id").alias("prev_capture_id"), "key",
+                          F.col("value").alias("old_value")).join(
+        heads.select("host", "vm_id", "capture_id", "ts", "prev_capture_id"),
+        ["host", "vm_id", "prev_capture_id"])
+    both = new.join(old, ["host", "vm_id", "capture_id", "ts", "prev_capture_id", "key"],
+                    "full_outer")
+    change = (F.when(F.col("old_value").isNull(), F.lit("added"))
+              .when(F.col("new_value").isNull(), F.lit("removed"))
+              .otherwise(F.lit("changed")))
+    return (both.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select("host", "vm_id", "capture_id", "ts", "prev_capture_id", "key", "old_value",
+                    "new_value", change.alias("change")))

@@ -135,3 +135,8 @@ def enrol_servers(spark: SparkSession, root: str, out_dir: str | None = None) ->
 def capture_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Age of each host's newest capture of every kind, flagging stale inventory."""
     return V.capture_freshness(Tables(spark, root).captures)
+
+
+def vm_config_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Settings added, removed or changed between consecutive configurations of each VM."""
+    return V.vm_config_changes(Tables(spark, root).captures)

@@ -164,3 +164,43 @@ def test_capture_freshness_matches_reference_sql(spark, sf001):
     assert [d[0] for d in rel.description] == got.columns
     assert rows(got) == want
     assert any(r[-1] for r in want) and not all(r[-1] for r in want)
+
+
+def test_vm_config_changes_equal_replay(spark, sf001):
+    """Changes equal a capture-by-capture replay of each VM's readable configurations."""
+    import re
+
+    import pyarrow.parquet as pq
+
+    from rackline.operators.inventory import CONFIG_SETTING, vm_config_changes
+    from rackline.sources.tables import Tables
+    caps = pq.read_table(f"{sf001}/captures.parquet").to_pandas()
+    caps = caps[(caps.kind == "vm_config") & caps.vm_id.notna()].drop_duplicates("capture_id")
+    pattern = re.compile(CONFIG_SETTING.replace(r"\A", "^").replace(r"\z", "$"))
+    expected = []
+    for (host, vm), grp in caps.groupby(["host", "vm_id"]):
+        prev = None
+        for r in grp.sort_values(["ts", "capture_id"]).itertuples(index=False):
+            body = re.sub(r"\r?\n$", "", r.output or "")
+            cur = {}
+            for line in re.split(r"\r?\n", body) if body else []:
+                m = pattern.match(line)
+                if m and m.group(1) not in cur:
+                    cur[m.group(1)] = m.group(2)
+            if not cur:
+                continue
+            if prev is not None:
+                pid, old = prev
+                for k in set(old) | set(cur):
+                    if old.get(k) != cur.get(k):
+                        kind = ("added" if k not in old else "removed" if k not in cur
+                                else "changed")
+                        expected.append((host, int(vm), int(r.capture_id), int(pid), k,
+                                         old.get(k), cur.get(k), kind))
+            prev = (r.capture_id, cur)
+    got = vm_config_changes(Tables(spark, sf001).captures)
+    assert got.columns == ["host", "vm_id", "capture_id", "ts", "prev_capture_id", "key",
+                           "old_value", "new_value", "change"]
+    assert rows(got, "host", "vm_id", "capture_id", "prev_capture_id", "key", "old_value",
+                "new_value", "change") == sorted(expected, key=repr)
+    assert {e[-1] for e in expected} == {"added", "removed", "changed"}
