@@ -84,3 +84,35 @@ def test_hourly_stream_equals_batch(spark, sf001):
     got = _replay(spark, f"{work}/in", "auth_events", SA.hourly_stream, work)
     assert rows(got) == rows(A.auth_failures_hourly(events))
     assert os.path.isdir(f"{work}/ckpt/state")
+
+
+def test_session_conflict_stream_with_restart_equals_batch(spark):
+    from rackline.operators.sessions import session_conflicts
+    from rackline.streaming import sessions as SS
+    t0 = dt.datetime(2026, 1, 1)
+
+    def s(i, res, a, b, excl):
+        return (i, res, t0 + dt.timedelta(minutes=a), t0 + dt.timedelta(minutes=b), excl)
+
+    # Made-up console sessions for the test: long ones span many chunks, one is copied,
+    # one ends before it starts, and late records arrive after a restart.
+    first = [s(1, "r", 0, 300, True), s(2, "r", 250, 260, False), s(3, "r", 100, 101, None),
+             s(5, "q", 0, 10, False), s(6, "q", 5, 15, False), s(8, "r", 500, 400, True)]
+    later = [s(1, "r", 0, 300, True), s(4, "r", 299, 400, False), s(7, "q", 5, 6, True),
+             s(9, "q", 9, 200, True)]
+    work = tempfile.mkdtemp(prefix="stream-sessions-")
+    folder, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
+
+    def run():
+        stream = SS.conflict_stream(SS.read_session_stream(spark, folder), max_session_s=3600)
+        SA.run_to_table(stream, out, ckpt)
+
+    spark.createDataFrame(first, SS.SESSION_SCHEMA).coalesce(1).write.parquet(folder)
+    run()
+    partial = spark.read.parquet(out).count()
+    spark.createDataFrame(later, SS.SESSION_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    run()
+    got = spark.read.parquet(out)
+    want = session_conflicts(spark.createDataFrame(first + later, SS.SESSION_SCHEMA))
+    assert rows(got) == rows(want)
+    assert 0 < partial < got.count()
