@@ -7,7 +7,11 @@ join bounded in event time, so join state only spans the watermark delay
 plus one chunk length. A session longer than ``max_session`` is cut into
 chunks of at most that length; overlapping chunks then always start less
 than ``max_session`` apart, and a pair is kept only for the chunk pair that
-holds the start of its overlap, so it is emitted exactly once.
+holds the start of its overlap, so it is emitted exactly once. The join
+key adds the chunk's time bucket (of ``max_session`` length) to the
+resource, so a busy resource's state spreads over partitions; the right
+side is listed under its bucket and both neighbours, so each chunk pair
+less than one bucket apart meets under exactly one key.
 """
 
 from __future__ import annotations
@@ -55,12 +59,17 @@ def conflict_stream(sessions: DataFrame, max_session_s: int = MAX_SESSION_S,
     batch job.
     """
     valid = sessions.filter(F.col("ended") > F.col("started"))
-    a = _chunks(valid, "a", max_session_s, lateness)
-    b = _chunks(valid, "b", max_session_s, lateness)
+    step = max_session_s * 1_000_000
+    a = _chunks(valid, "a", max_session_s, lateness).withColumn(
+        "_key", F.floor(F.unix_micros("a_cs") / step))
+    b_bucket = F.floor(F.unix_micros("b_cs") / step)
+    b = _chunks(valid, "b", max_session_s, lateness).withColumn(
+        "_key", F.explode(F.sequence(b_bucket - 1, b_bucket + 1)))
     overlap_start = F.greatest("a_start", "b_start")
     overlap_end = F.least("a_end", "b_end")
     bound = F.expr(f"INTERVAL {max_session_s} SECONDS")
-    cond = ((F.col("a_res") == F.col("b_res")) & (F.col("a_id") < F.col("b_id"))
+    cond = ((F.col("a_res") == F.col("b_res")) & (a["_key"] == b["_key"])
+            & (F.col("a_id") < F.col("b_id"))
             & (F.col("b_cs") > F.col("a_cs") - bound) & (F.col("b_cs") < F.col("a_cs") + bound)
             & (F.col("a_cs") < F.col("b_ce")) & (F.col("b_cs") < F.col("a_ce"))
             & (F.col("a_excl") | F.col("b_excl")))
