@@ -378,6 +378,7 @@ def capture_freshness(captures: DataFrame, stale_after_s: int = STALE_AFTER_S) -
 
 
 CONFIG_SETTING = r"\A([a-z][a-z0-9_]*): ?(.*)\z"
+CHANGE_BUCKET_US = 24 * 3600 * 1_000_000
 
 
 def vm_config_changes(captures: DataFrame) -> DataFrame:
@@ -387,9 +388,11 @@ def vm_config_changes(captures: DataFrame) -> DataFrame:
     value`` line, so error text and empty output are skipped; a key repeated
     in one capture keeps its first value. Consecutive readable captures of a
     VM, in (ts, capture_id) order, are compared key by key: ``added``,
-    ``removed`` or ``changed``, with the old and new values. Only the small
-    per-capture headers are ordered per VM; the settings meet their
-    predecessor's by a join on (capture pair, key).
+    ``removed`` or ``changed``, with the old and new values. The small
+    per-capture headers find their predecessor within a (VM, day) bucket,
+    or as the last capture of the VM's previous bucket from a per-bucket
+    summary, so a VM captured very often still spreads over tasks; the
+    settings meet their predecessor's by a join on (capture pair, key).
     """
     configs = (captures.filter((F.col("kind") == "vm_config") & F.col("vm_id").isNotNull())
                .dropDuplicates(["capture_id"]))
@@ -401,9 +404,19 @@ def vm_config_changes(captures: DataFrame) -> DataFrame:
                         F.regexp_extract("_l", CONFIG_SETTING, 2).alias("value"))
                 .groupBy("host", "vm_id", "capture_id", "ts", "key")
                 .agg(F.min_by("value", "_i").alias("value")))
-    w = Window.partitionBy("host", "vm_id").orderBy("ts", "capture_id")
-    heads = (settings.select("host", "vm_id", "capture_id", "ts").distinct()
-             .withColumn("prev_capture_id", F.lag("capture_id").over(w))
+    part = ["host", "vm_id", "_b"]
+    w_in = Window.partitionBy(*part).orderBy("ts", "capture_id")
+    w_vm = Window.partitionBy("host", "vm_id").orderBy("_b")
+    headers = (settings.select("host", "vm_id", "capture_id", "ts").distinct()
+               .withColumn("_b", F.floor(F.unix_micros("ts") / CHANGE_BUCKET_US))
+               .filter(F.col("_b").isNotNull())
+               .withColumn("_prev_in", F.lag("capture_id").over(w_in)))
+    last = headers.groupBy(*part).agg(
+        F.max_by("capture_id", F.struct("ts", "capture_id")).alias("_last"))
+    before = last.select(*part, F.lag("_last").over(w_vm).alias("_prev_bucket"))
+    heads = (headers.join(before, part)
+             .select("host", "vm_id", "capture_id", "ts",
+                     F.coalesce("_prev_in", "_prev_bucket").alias("prev_capture_id"))
              .filter(F.col("prev_capture_id").isNotNull()))
     new = settings.join(heads, ["host", "vm_id", "capture_id", "ts"]).select(
         "host", "vm_id", "capture_id", "ts", "prev_capture_id", "key",
