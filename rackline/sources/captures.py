@@ -17,19 +17,17 @@ LINE_COLUMNS = ("capture_id", "host", "vm_id", "storage", "kind", "ts", "line_no
 def latest_captures(captures: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """The latest capture per (host, vm_id, storage, kind), NULLs equal.
 
-    Greatest ts wins, ties to the greatest capture_id. Only the small key
-    columns go through the grouped ``max`` (with map-side partial
-    aggregation, so a target captured very often costs little); the winners
-    then select whole rows with a semi join, and copies of one capture_id
-    are collapsed.
+    Greatest ts wins, ties to the greatest capture_id; copies of one
+    capture are equal rows, so any of them is the winner. The whole row is
+    kept by a grouped ``max_by``, which combines map-side: each task ships
+    at most its own latest row per target, never every capture's output.
     """
     if kinds:
         captures = captures.filter(F.col("kind").isin(*kinds))
-    winners = (captures.groupBy(*TARGET)
-               .agg(F.max(F.struct("ts", "capture_id")).alias("_w"))
-               .select(F.col("_w.capture_id").alias("capture_id")))
-    return (captures.join(winners, "capture_id", "left_semi")
-            .dropDuplicates(["capture_id"]))
+    cols = captures.columns
+    return (captures.groupBy(*TARGET)
+            .agg(F.max_by(F.struct(*cols), F.struct("ts", "capture_id")).alias("_r"))
+            .select("_r.*"))
 
 
 def capture_lines(captures: DataFrame) -> DataFrame:
