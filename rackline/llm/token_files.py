@@ -11,6 +11,7 @@ so document i of a part starts at ``base + offsets[i]`` of the whole corpus.
 from __future__ import annotations
 
 import functools
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from urllib.parse import urlparse
@@ -20,69 +21,79 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Encoded words that a worker remembers at once.
-REMEMBERED = 250_000
+REMEMBERED = 700_000
 #: Stands for a missing document id in the files.
 NO_ID = -(1 << 63)
 
 
 class WordEncoder:
-    """Encodes texts as the tokenizer would, for tokenizers that drop white space.
+    """Encodes texts as the tokenizer would, for tokenizers that drop white space, lower-case
+    and part letters from marks.
 
     Such a tokenizer never joins characters across a blank or line break, so each stretch
-    between them is encoded once and remembered.
+    between them is encoded once and remembered. Words of letters share their lower-case form,
+    which needs no more than the tokenizer's merges.
     """
 
     _MARK = "|"
 
     def __init__(self, serialised: str):
         self._tokenizer = Tokenizer.from_str(serialised)
+        self._merges = Tokenizer(self._tokenizer.model)
+        self._merges.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.width = "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self._known: dict[str, bytes] = {}
-        self._mark_ids = self._ids(self._MARK)
+        self._known: dict[str, bytes] = {"": b""}
+        self._mark_ids = self._ids(self._tokenizer, self._MARK)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast(
+    def _ids(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast(
             [text], add_special_tokens=False)[0].ids, self.width)
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """A word of letters without the mark behind it, and that mark; else the whole.
-
-        The tokenizer splits letters from marks and lower-cases them, so this changes no id.
-        """
-        core, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-        if not core.lower().isalpha():
-            return word, ""
-        return (core.lower() if core.isascii() else core), mark
-
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], tokenizer: Tokenizer) -> None:
         # One call for all words, with a mark between them, spares the cost of a call for each.
-        plain = [w for w in words if self._MARK not in w]
-        if len(self._mark_ids) != 1:
-            plain = []
-        if plain:
-            ids = self._ids(f" {self._MARK} ".join(plain))
+        together = [w for w in words if self._MARK not in w] if len(self._mark_ids) == 1 else []
+        if together:
+            ids = self._ids(tokenizer, f" {self._MARK} ".join(together))
             ends = [*np.flatnonzero(ids == self._mark_ids[0]).tolist(), len(ids)]
             raw, size, start = ids.tobytes(), ids.itemsize, 0
-            for word, end in zip(plain, ends, strict=True):
+            for word, end in zip(together, ends, strict=True):
                 self._known[word] = raw[start * size:end * size]
                 start = end + 1
-        for word in set(words).difference(plain):
-            self._known[word] = self._ids(word).tobytes()
+        for word in set(words).difference(together):
+            self._known[word] = self._ids(tokenizer, word).tobytes()
+
+    def _learn_all(self, new: list[str]) -> None:
+        """Encode new words; those of letters, with or without a mark behind, by their core."""
+        cores, others = {}, []
+        for word in new:
+            core, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+            lower = core.lower()
+            # Capital sigma is the one letter whose lower case depends on its place.
+            if lower.isalpha() and "\u03a3" not in core and (
+                    core.isascii() or unicodedata.is_normalized("NFC", core)):
+                cores[word] = lower, mark
+            else:
+                others.append(word)
+        self._learn(others, self._tokenizer)
+        self._learn(list({c for c, _ in cores.values()}.difference(self._known)), self._merges)
+        for mark in {m for _, m in cores.values()}.difference(self._known):
+            self._known[mark] = self._ids(self._tokenizer, mark).tobytes()
+        for word, (core, mark) in cores.items():
+            self._known[word] = self._known[core] + self._known[mark]
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = {w: self._parts(w) for w in set(words).difference(self._known)}
+        new = list(set(words).difference(self._known))
         if new:
-            self._learn(list(
-                {p for parts in new.values() for p in parts}.difference(self._known)))
-            for word, (core, mark) in new.items():
-                self._known[word] = self._known[core] + self._known[mark]
+            if len(self._known) > REMEMBERED:
+                self._known = {"": b""}
+                new = list(set(words))
+            self._learn_all(new)
         return b"".join(map(self._known.__getitem__, words))
 
 
