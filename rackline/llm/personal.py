@@ -127,7 +127,8 @@ def _links(mentions: list[Mention]) -> tuple[list[tuple[int, int]], list[tuple[i
 def fit_strengths(texts: list[str]) -> FieldStrengths:
     """Set the field's strengths from mentions that the patterns label on both sides."""
     patterns = loose = 0
-    agree, total = np.ones(2), np.full(2, 2.0)
+    # Before any evidence, neighbours agree as often as not, and equal cores 49 times in 50.
+    agree, total = np.array([1.0, 49.0]), np.array([2.0, 50.0])
     for text in texts:
         known = pattern_mentions(text)
         patterns, loose = patterns + len(known), loose + len(_loose_mentions(text, known))
