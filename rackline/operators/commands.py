@@ -72,7 +72,7 @@ def parse_driver_commands(params: DataFrame) -> DataFrame:
     port = F.when(F.coalesce(port_text, F.lit("")) == "", F.lit(DEFAULT_SSH_PORT)) \
         .otherwise(port_text.try_cast("int"))
     return cmds.select(
-        "connection_id", "script",
+        "connection_id", F.when(ok, F.col("script")).alias("script"),
         F.when(ok, host).alias("host"),
         F.when(ok, port).cast("int").alias("port"),
         F.when(ok, s["u"]).alias("user"),

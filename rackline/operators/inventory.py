@@ -166,6 +166,13 @@ def nic_usage(captures: DataFrame) -> DataFrame:
                        F.regexp_extract("line", r"\Anet(\d+):", 1).try_cast("int").alias("index"))
 
 
+def _join_vm(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left join on host and vm_id, where a missing vm_id equals another missing one."""
+    right = right.withColumnsRenamed({"host": "_host", "vm_id": "_vm_id"})
+    same = F.col("host").eqNullSafe(F.col("_host")) & F.col("vm_id").eqNullSafe(F.col("_vm_id"))
+    return left.join(right, same, "left").drop("_host", "_vm_id")
+
+
 def allocate_nics(usage: DataFrame, requests: DataFrame, max_index: int = MAX_NIC_INDEX) -> DataFrame:
     """Give the k-th NIC request of a VM its k-th lowest unused index in 0..max_index.
 
@@ -177,8 +184,7 @@ def allocate_nics(usage: DataFrame, requests: DataFrame, max_index: int = MAX_NI
     free = F.array_except(F.sequence(F.lit(0), F.lit(max_index)),
                           F.coalesce(F.col("_used"), F.array().cast("array<int>")))
     index = F.try_element_at(F.array_sort(free), F.col("_k"))
-    return (requests.withColumn("_k", F.row_number().over(w))
-            .join(used, ["host", "vm_id"], "left")
+    return (_join_vm(requests.withColumn("_k", F.row_number().over(w)), used)
             .select("host", "vm_id", F.col("request_no").cast("int").alias("request_no"),
                     F.when(index.isNotNull(), F.concat(F.lit("net"), index.cast("string")))
                     .alias("nic")))
@@ -319,9 +325,7 @@ def vm_inventory(described: DataFrame, drives: DataFrame, snapshots: DataFrame,
     d = drives.groupBy("host", "vm_id").agg(F.count(F.lit(1)).alias("drives"))
     s = snapshots.groupBy("host", "vm_id").agg(F.count(F.lit(1)).alias("snapshots"))
     b = retention.groupBy("host", "vm_id").agg(F.max("taken_at").alias("last_backup"))
-    return (described.select("host", "vm_id", "name")
-            .join(d, ["host", "vm_id"], "left").join(s, ["host", "vm_id"], "left")
-            .join(b, ["host", "vm_id"], "left")
+    return (_join_vm(_join_vm(_join_vm(described.select("host", "vm_id", "name"), d), s), b)
             .select("host", "vm_id", "name",
                     F.coalesce("drives", F.lit(0)).cast("long").alias("drives"),
                     F.coalesce("snapshots", F.lit(0)).cast("long").alias("snapshots"),
@@ -331,13 +335,13 @@ def vm_inventory(described: DataFrame, drives: DataFrame, snapshots: DataFrame,
 def gateway_fleet_reconcile(specs: DataFrame, vms: DataFrame) -> DataFrame:
     """Compare wanted gateways with gateway VMs found: ok, misplaced, missing, unexpected."""
     desired = specs.groupBy("vm_name").agg(
-        F.min_by("host", "group_id").alias("desired_host"))
+        F.min_by("host", "group_id").alias("desired_host"), F.lit(True).alias("wanted"))
     found = (vms.filter(F.col("name").startswith(GATEWAY_PREFIX))
              .groupBy(F.col("name").alias("vm_name"))
              .agg(F.array_sort(F.collect_set("host")).alias("found_hosts")))
     both = desired.join(found, "vm_name", "full_outer")
     hosts = F.coalesce(F.col("found_hosts"), F.array().cast("array<string>"))
-    status = (F.when(F.col("desired_host").isNull() & F.col("found_hosts").isNotNull(),
+    status = (F.when(F.col("wanted").isNull(),
                      F.lit("unexpected"))
               .when(F.size(hosts) == 0, F.lit("missing"))
               .when(F.array_contains(hosts, F.col("desired_host")), F.lit("ok"))
@@ -346,8 +350,8 @@ def gateway_fleet_reconcile(specs: DataFrame, vms: DataFrame) -> DataFrame:
 
 
 def enrol_vm_plan(described: DataFrame) -> DataFrame:
-    """Catalog entry plan per VM: group name and console port, or code 1 without a name."""
-    ok = F.coalesce(F.col("name"), F.lit("")) != ""
+    """Catalog entry plan per VM: group name and console port, or code 1 without a name or id."""
+    ok = (F.coalesce(F.col("name"), F.lit("")) != "") & F.col("vm_id").isNotNull()
     return described.select(
         "host", "vm_id",
         F.when(ok, 0).otherwise(1).cast("int").alias("code"),

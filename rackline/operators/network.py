@@ -52,7 +52,7 @@ def config_as_of(history: DataFrame, probes: DataFrame) -> DataFrame:
                        F.struct("version_id", "valid_from", "valid_to", "changed").alias("_v"))
     p = probes.select("project", "file", "ts", F.lit(1).alias("_kind"), "probe_id",
                       F.lit(None).cast(v.schema["_v"].dataType).alias("_v"))
-    w = (Window.partitionBy("project", "file").orderBy("ts", "_kind", "probe_id")
+    w = (Window.partitionBy("project", "file").orderBy("ts", "_kind", "_v.version_id", "probe_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     merged = v.unionByName(p).withColumn("_in_force", F.last("_v", ignorenulls=True).over(w))
     return merged.filter(F.col("_kind") == 1).select(

@@ -141,6 +141,15 @@ def ingest_profiles(docs: DataFrame, quarantine_path: str | None = None) -> Data
 
 # ---------------------------------------------------------------- writing
 
+def _xml_text(text: str) -> str:
+    """Escaped text; line ends and letters beyond ISO-8859-1 become character references."""
+    return escape(text, {"\r": "&#13;"}).encode("latin-1", "xmlcharrefreplace").decode("latin-1")
+
+
+def _xml_attribute(text: str | None) -> str:
+    return quoteattr(text or "").encode("latin-1", "xmlcharrefreplace").decode("latin-1")
+
+
 def _build_document(rows: pd.DataFrame) -> str:
     tree: dict = {}
     for rec in rows.itertuples(index=False):
@@ -153,11 +162,11 @@ def _build_document(rows: pd.DataFrame) -> str:
 
     def emit(node: dict, indent: str) -> None:
         for _, name, value in sorted(node.get(("A",), []), key=lambda a: a[0]):
-            text = "" if value is None else escape(value)
-            out.append(f"{indent}<Attribute Name={quoteattr(name)}>{text}</Attribute>\n")
+            text = "" if value is None else _xml_text(value)
+            out.append(f"{indent}<Attribute Name={_xml_attribute(name)}>{text}</Attribute>\n")
         for key, child in node.items():
             if key[0] == "C":
-                out.append(f"{indent}<Component FQDD={quoteattr(key[1])}>\n")
+                out.append(f"{indent}<Component FQDD={_xml_attribute(key[1])}>\n")
                 emit(child, indent + "  ")
                 out.append(f"{indent}</Component>\n")
 
@@ -205,7 +214,10 @@ def sanitize_profiles(attributes: DataFrame) -> DataFrame:
     rows = attributes.filter(~((F.col("fqdd") == USERS_COMPONENT)
                                & F.coalesce(F.col("name").startswith("Users."), F.lit(False))))
     resets = (attributes.filter(F.col("fqdd").startswith("RAID.") & (F.col("name") == RAID_RESET))
-              .groupBy(*doc).agg(F.collect_set("component_path").alias("_resets")))
+              .groupBy(*doc).agg(F.collect_set("component_path").alias("_all"))
+              # A reset component inside another one goes with the rest of the outer one.
+              .select(*doc, F.filter("_all", lambda p: ~F.exists("_all", lambda q: (
+                  (F.size(q) < F.size(p)) & (F.slice(p, 1, F.size(q)) == q)))).alias("_resets")))
     marked = rows.join(resets, doc, "left")
     inside = F.coalesce(F.exists(
         F.coalesce(F.col("_resets"), F.array().cast("array<array<string>>")),

@@ -39,7 +39,6 @@ FLAG_SCHEMA = "gateway string, source_ip string, flagged_at timestamp, until tim
 STATE_SCHEMA = ("pend_src array<string>, pend_ts array<long>, pend_id array<long>, "
                 "srcs array<string>, counted array<array<long>>, ban_until array<long>, "
                 "last_ts array<long>")
-SOURCE_BUCKETS = 2
 
 
 def _to_us(series: pd.Series) -> list[int]:
@@ -160,22 +159,17 @@ def write_heartbeat(spark: SparkSession, folder: str, table: str, ts: str = "220
     frame.coalesce(1).write.mode("append").parquet(folder)
 
 
-def burst_flags(events: DataFrame, lateness: str = LATENESS,
-                buckets: int = SOURCE_BUCKETS) -> DataFrame:
-    """Streaming flags: failed, non-loopback events, state keyed by (gateway, source bucket).
+def burst_flags(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Streaming flags of failed, non-loopback events, with state keyed by (gateway, source).
 
-    Sources are hashed into ``buckets`` per gateway, so the state function
-    is called once per bucket rather than once per source; one source
-    always stays in one bucket, as its rule is sequential. Each call has a
-    fixed cost of about a millisecond, so few buckets are fastest; more
-    buckets spread a gateway that carries a large share of the logins.
+    A source's rule is sequential, so its state is the smallest unit; no state row grows with
+    the number of sources.
     """
     failures = (events.withWatermark("ts", lateness)
                 .filter(heartbeat_or(F.col("failed")
                                      & ~F.col("source_ip").startswith(LOOPBACK_PREFIX)))
                 .select("event_id", "gateway", "source_ip", "ts"))
-    bucket = F.pmod(F.xxhash64("source_ip"), F.lit(buckets)).alias("_bucket")
-    return failures.select("*", bucket).groupBy("gateway", "_bucket").applyInPandasWithState(
+    return failures.groupBy("gateway", "source_ip").applyInPandasWithState(
         _burst_state, FLAG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -189,10 +183,14 @@ def hourly_stream(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
               .withWatermark("ts", lateness)
               .dropDuplicatesWithinWatermark(["event_id"])
               .filter(F.col("event_id") != HEARTBEAT_ID))
-    return (unique.groupBy("gateway", F.window("ts", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("attempts"),
-                 F.count_if("failed").alias("failures"),
-                 F.size(F.collect_set(F.when(F.col("failed"), F.col("source_ip")))).alias("sources"))
+    # Counting per source first keeps every state row small, however many sources there are.
+    per_source = (unique.groupBy("gateway", "source_ip", F.window("ts", "1 hour").alias("h"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("n_failed")))
+    failing = (F.col("n_failed") > 0) & F.col("source_ip").isNotNull()
+    return (per_source
+            .groupBy("gateway", F.window(F.window_time("h"), "1 hour").alias("w"))
+            .agg(F.sum("n").alias("attempts"), F.sum("n_failed").alias("failures"),
+                 F.count_if(failing).alias("sources"))
             .select("gateway", F.col("w.start").alias("hour_start"),
                     F.col("attempts").cast("long"), F.col("failures").cast("long"),
                     F.col("sources").cast("long")))

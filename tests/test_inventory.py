@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from rackline.operators import commands as K
 from rackline.operators import inventory as V
 from rackline.sources.captures import latest_lines
@@ -204,3 +206,23 @@ def test_vm_config_changes_equal_replay(spark, sf001):
     assert rows(got, "host", "vm_id", "capture_id", "prev_capture_id", "key", "old_value",
                 "new_value", "change") == sorted(expected, key=repr)
     assert {e[-1] for e in expected} == {"added", "removed", "changed"}
+
+
+def test_missing_vm_ids_match_each_other(spark):
+    described = spark.createDataFrame([("h", None, "a"), ("h", 7, "b")],
+                                      "host string, vm_id long, name string")
+    one = described.select("host", "vm_id")
+    retention = one.withColumn("taken_at", F.lit(None).cast("timestamp")).limit(0)
+    got = V.vm_inventory(described, one, one.union(one), retention)
+    assert rows(got, "name", "drives", "snapshots") == [("a", 1, 2), ("b", 1, 2)]
+    usage = one.withColumn("index", F.lit(0))
+    nics = V.allocate_nics(usage, one.withColumn("request_no", F.lit(1)))
+    assert rows(nics, "nic") == [("net1",), ("net1",)]
+
+
+def test_wanted_gateway_without_a_host_is_not_unexpected(spark):
+    specs = spark.createDataFrame([("PAGW-a", None, 1)],
+                                  "vm_name string, host string, group_id long")
+    vms = spark.createDataFrame([("PAGW-a", "h"), ("PAGW-b", "h")], "name string, host string")
+    assert rows(V.gateway_fleet_reconcile(specs, vms), "vm_name", "status") == [
+        ("PAGW-a", "misplaced"), ("PAGW-b", "unexpected")]

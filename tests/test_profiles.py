@@ -91,3 +91,25 @@ def test_account_plan(spark):
     assert len(plan) == 30
     assert plan["iDRAC.Users.4.Privilege"] == "0x1ff" and plan["iDRAC.Users.5.UserName"] == "bms-monitor"
     assert plan["iDRAC.Users.3.Password"] is None and plan["iDRAC.Users.5.IpmiLanPrivilege"] == "3"
+
+
+def test_nested_reset_component_is_dropped_with_the_outer_one(spark):
+    outer, inner = ["RAID.1"], ["RAID.1", "RAID.2"]
+    rows_in = [("p", None, path, path[-1], i, name, "x") for i, (path, name) in enumerate(
+        [(outer, "RAIDresetConfig"), (outer, "Other"), (inner, "RAIDresetConfig")])]
+    attributes = spark.createDataFrame(
+        [(p, dt.datetime(2026, 1, 5), c, f, i, n, v) for p, _, c, f, i, n, v in rows_in],
+        "profile string, exported_at timestamp, component_path array<string>, fqdd string, "
+        "pos int, name string, value string")
+    assert rows(P.sanitize_profiles(attributes), "fqdd", "name", "value") == [
+        ("RAID.1", "RAIDresetConfig", "True")]
+
+
+def test_written_text_keeps_every_character(spark):
+    value = "line\r\nend € 漢"
+    attributes = spark.createDataFrame(
+        [("p", dt.datetime(2026, 1, 5), ["A"], "A", 1, "N€", value)],
+        "profile string, exported_at timestamp, component_path array<string>, fqdd string, "
+        "pos int, name string, value string")
+    again = P.ingest_profiles(P.xml_to_docs(P.write_profiles(attributes)))
+    assert rows(again, "name", "value") == [("N€", value)]

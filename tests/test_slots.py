@@ -85,6 +85,14 @@ def test_dense_number_ignores_partitioning(spark):
         assert numbered.filter(F.col("rank") != F.col("k") + 1).count() == 0
 
 
+def test_dense_number_is_dense_beyond_the_range_sample(spark):
+    df = spark.range(0, 1_000_000, 1, 7).select(
+        F.xxhash64("id").alias("k"), F.concat(F.lit("row "), F.col("id")).alias("note"))
+    found = dense_number(df, ["k"], "rank", partitions=9).agg(
+        F.count("rank"), F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(found) == (1_000_000, 1_000_000, 1, 1_000_000)
+
+
 def test_ordered_scan_matches_running_window(spark):
     df = spark.range(0, 300).select(
         F.col("id").alias("k"), (F.col("id") % 7).alias("v"),

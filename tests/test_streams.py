@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rackline.operators import auth as A
 from rackline.operators import jobs as J
+from rackline.plans import streams
 from rackline.sources.tables import Tables
 from rackline.streaming import auth as SA
 from rackline.streaming import jobs as SJ
@@ -116,3 +118,20 @@ def test_session_conflict_stream_with_restart_equals_batch(spark):
     want = session_conflicts(spark.createDataFrame(first + later, SS.SESSION_SCHEMA))
     assert rows(got) == rows(want)
     assert 0 < partial < got.count()
+
+
+@pytest.mark.parametrize("table, stream, batch", [
+    ("auth_events", streams.stream_auth_bursts, A.auth_bursts),
+    ("job_events", streams.stream_job_outcomes, J.job_outcomes)])
+def test_stream_goes_on_after_a_restart_and_ends_when_closed(spark, sf001, table, stream, batch):
+    work = tempfile.mkdtemp(prefix="stream-halves-")
+    events = getattr(Tables(spark, sf001), table)
+    middle = F.lit(events.agg(F.percentile_approx(F.unix_micros("ts"), 0.5)).first()[0])
+    folder = f"{work}/{table}.parquet"
+    events.filter(F.unix_micros("ts") < middle).write.parquet(folder)
+    stream(spark, work, f"{work}/out", close=False)
+    events.filter(F.unix_micros("ts") >= middle).write.mode("append").parquet(folder)
+    got = stream(spark, work, f"{work}/out")
+    assert rows(got) == rows(batch(events).select(*got.columns))
+    with pytest.raises(RuntimeError, match="closed"):
+        stream(spark, work, f"{work}/out")
