@@ -24,6 +24,7 @@ SEED = 20_260_105
 BLOCK = 64              # sampled steps per block
 PERIOD = 1 << 12        # steps after which the random bits repeat, each time shifted
 CHARACTERS_AT_ONCE = 4_000_000
+NEAR = 0.8              # likeness from which two texts count as near
 
 
 class Walk:
@@ -211,3 +212,41 @@ def fingerprint_with_neighbours(docs: DataFrame) -> DataFrame:
 
 def _edge(row: tuple, kind: str) -> pa.RecordBatch:
     return _batch([[row[0]], *[[None]] * 6, [kind], [row[1]]])
+
+
+def find_near_texts(prints: DataFrame, least: float = NEAR) -> DataFrame:
+    """doc_id, near_id and likeness from ``prints`` (doc_id, fingerprint).
+
+    Fingerprints that share 16 sampled bits at the same place in one of their last three blocks
+    are in one band. Each is compared with the smallest doc_id of its bands, never with the
+    whole band, and near_id is the smallest one at least ``least`` alike. Documents without
+    such a twin, or without a doc_id, give no row.
+    """
+    blocks = (F.length(F.substring_index("fingerprint", ":", -1)) / 16).cast("int")
+    bits = F.substring_index("fingerprint", ":", -1)
+    bands = F.flatten(F.transform(
+        F.sequence(F.greatest(blocks - 3, F.lit(0)), blocks - 1),
+        lambda k: F.transform(F.sequence(F.lit(0), F.lit(3)), lambda b: F.concat_ws(
+            ":", k, b, F.substr(bits, k * 16 + b * 4 + 1, F.lit(4))))))
+    known = prints.select("doc_id", "fingerprint").filter("doc_id IS NOT NULL")
+    placed = known.select("doc_id", F.explode(bands).alias("band"))
+    first = placed.groupBy("band").agg(F.min("doc_id").alias("near_id"))
+    candidates = (placed.join(first, "band").filter("near_id < doc_id")
+                  .select("doc_id", "near_id").distinct())
+    both = candidates.join(known, "doc_id").join(
+        known.select(F.col("doc_id").alias("near_id"), F.col("fingerprint").alias("other")),
+        "near_id").select("doc_id", "near_id", "fingerprint", "other")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walk = Walk()
+        for batch in batches:
+            alike = [likeness(a, b, walk) for a, b in zip(batch.column(2).to_pylist(),
+                                                          batch.column(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(alike, pa.float64())],
+                names=["doc_id", "near_id", "likeness"])
+
+    return (both.mapInArrow(verify, "doc_id long, near_id long, likeness double")
+            .filter(F.col("likeness") >= least).groupBy("doc_id")
+            .agg(F.min("near_id").alias("near_id"),
+                 F.min_by("likeness", "near_id").alias("likeness")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rackline.llm.byte_bpe import encode_documents
 from rackline.llm.decontamination import find_benchmark_text
 from rackline.llm.dialogues import rotate_perspectives
-from rackline.llm.fingerprints import fingerprint_with_neighbours
+from rackline.llm.fingerprints import find_near_texts, fingerprint_with_neighbours
 from rackline.llm.licenses import scan_licenses
 from rackline.llm.personal import KINDS, find_personal_data, learn_strengths
 from rackline.llm.quality import grade_documents, learn_grades
@@ -94,8 +94,12 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are."""
-    return fingerprint_with_neighbours(read_table(spark, tables_dir, "documents"))
+    """Fingerprints of every document and of an edited copy, how alike they are, and the
+    first document that is nearly the same, if any."""
+    folder = work_dir(spark, "edit-fingerprints")
+    fingerprint_with_neighbours(read_table(spark, tables_dir, "documents")).write.parquet(folder)
+    prints = spark.read.parquet(folder)
+    return prints.join(find_near_texts(prints).drop("likeness"), "doc_id", "left")
 
 
 def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -248,6 +248,15 @@ def test_fingerprints_follow_edit_distance(spark):
             assert got[i]["near_edited"] > 0.5 > 0.35 > got[i]["near_next"]
 
 
+def test_near_texts_are_found_through_bands(spark):
+    rng = random.Random(11)
+    texts = ["".join(rng.choices("abcdefgh ", k=rng.randint(500, 3000))) for _ in range(40)]
+    texts += [t[:-20] + "x" + t[-20:] for t in texts[:20]] + [texts[30], "", ""]
+    prints = fingerprints.fingerprint_with_neighbours(documents(spark, texts))
+    got = {d: r["near_id"] for d, r in by_id(fingerprints.find_near_texts(prints)).items()}
+    assert got == {**{40 + i: i for i in range(20)}, 60: 30, 62: 61}
+
+
 def test_empty_tables(spark):
     empty = documents(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
