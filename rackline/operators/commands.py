@@ -56,7 +56,7 @@ def parse_driver_commands(params: DataFrame) -> DataFrame:
             .withColumn("script", F.element_at("_w", 1))
             .filter(F.col("script").startswith(SERVER_SCRIPT_PREFIX)
                     | F.col("script").startswith(VM_SCRIPT_PREFIX))
-            .withColumn("_s", _fold(F.slice("_w", 2, 1 << 20))))
+            .withColumn("_s", _fold(F.slice("_w", 2, F.size("_w")))))
     s = F.col("_s")
     is_vm = F.col("script").startswith(VM_SCRIPT_PREFIX)
     error = (F.when(s["err"].isNotNull(), s["err"])

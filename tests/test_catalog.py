@@ -128,3 +128,24 @@ def test_removal_codes(spark):
         "aborted boolean")
     got = dict(rows(M.removal_decisions(reqs, groups), "request_id", "code"))
     assert got == {1: 3, 2: 4, 3: 0, 4: 2, 5: 2}
+
+
+def test_enrolling_twice_adds_nothing(spark):
+    from rackline.operators import changes
+    servers = spark.createDataFrame([("h1", "rack 1"), ("h2", "rack 2")],
+                                    "host string, label string")
+    resources = spark.createDataFrame([(5,)], "resources_id long")
+    groups = spark.createDataFrame([(5, 1, "Resources")],
+                                   "group_id long, parent_id long, name string")
+    connections = spark.createDataFrame([(9,)], "connection_id long")
+    first = changes.enrol_servers(servers, resources, groups, connections)
+    assert rows(first["conn_groups"]) == [(6, 5, "rack 1"), (7, 5, "rack 2")]
+    assert {r["group_id"] for r in first["connections"].collect()} == {6, 7}
+    owned = first["connections"].select("connection_id")
+    assert first["conn_params"].join(owned, "connection_id", "left_anti").count() == 0
+    again = changes.enrol_servers(servers, resources, groups.union(first["conn_groups"]),
+                                  connections)
+    assert all(frame.count() == 0 for frame in again.values())
+    nowhere = spark.createDataFrame([(None,)], "resources_id long")
+    with pytest.raises(Exception, match="no Resources group"):
+        changes.enrol_servers(servers, nowhere, groups, connections)["conn_groups"].collect()
