@@ -189,8 +189,11 @@ def personal_mentions(text: str, field: FieldStrengths) -> list[tuple[str, int,
 
 def learn_strengths(docs: DataFrame) -> FieldStrengths:
     """Strengths from at most LEARN_DOCUMENTS documents that hold an @ or a +."""
-    rows = (docs.select("doc_id", "text").filter("text LIKE '%@%' OR text LIKE '%+%'")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_DOCUMENTS).collect())
+    marked = docs.select("doc_id", "text").filter("text LIKE '%@%' OR text LIKE '%+%'")
+    # Picking ids first keeps every task's texts from travelling with its candidates.
+    picked = (marked.select("doc_id").distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_DOCUMENTS))
+    rows = marked.join(F.broadcast(picked), "doc_id").collect()
     return fit_strengths([r["text"] for r in rows])
 
 
