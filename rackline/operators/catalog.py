@@ -25,15 +25,15 @@ TOOLBOX_CONNECTIONS = (("ARP Scan", "arpscan"), ("Wireguard VPN", "wireguard"),
 MAX_ROUNDS = 64
 
 
-def resolve_group_paths(groups: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def resolve_group_paths(groups: DataFrame) -> DataFrame:
     """Path from the root, depth and project of every group; orphans and cycles flagged.
 
     Each pending row carries the chain of ids and names it has resolved so
     far and the next ancestor to look up. One round joins pending rows with
     the state of that ancestor and appends its chain, so the resolved length
     doubles per round and a tree of depth d needs about log2(d) rounds. The
-    loop's only driver work is one count per round; lineage is cut with
-    reliable checkpoints.
+    loop's only driver work is one check per round, and each round starts from
+    the last one's checkpoint.
     """
     spark = groups.sparkSession
     from rackline.session import checkpoint_root
@@ -46,7 +46,7 @@ def resolve_group_paths(groups: DataFrame, checkpoint_every: int = 4) -> DataFra
         F.array(F.col("name")).alias("names"),
         F.when(F.col("parent_id").isNull(), F.lit("ok")).alias("status"),
     )
-    for round_no in range(MAX_ROUNDS):
+    for _ in range(MAX_ROUNDS):
         pending = state.filter(F.col("status").isNull())
         if pending.isEmpty():
             break
@@ -70,8 +70,7 @@ def resolve_group_paths(groups: DataFrame, checkpoint_every: int = 4) -> DataFra
             new_status.alias("status"),
         )
         state = done.unionByName(stepped)
-        if (round_no + 1) % checkpoint_every == 0:
-            state = state.checkpoint()
+        state = state.checkpoint()
     ok = F.col("status") == "ok"
     depth = F.size("ids") - 1
     return state.select(

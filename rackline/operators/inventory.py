@@ -16,9 +16,10 @@ from rackline.functions import settings as S
 from rackline.functions.text import split_ws, url_decode_keep_plus, ws_field
 from rackline.sources.captures import latest_line_arrays, latest_lines, line_arrays
 
-SNAPSHOT_NAME_FORMAT = "'Snap-'yyyy-MM-dd-HH'h'-mm'min'-ss'sec'"
+# Times in names are UTC; an offset is added to the text, so the session's zone plays no part.
+SNAPSHOT_NAME_FORMAT = "'Snap-'yyyy-MM-dd-HH'h'-mm'min'-ss'sec'xxx"
 BACKUP_NAME_PATTERN = r"\Avzdump-qemu-\d+-(\d{4}_\d{2}_\d{2}-\d{2}_\d{2}_\d{2})\."
-BACKUP_TIME_FORMAT = "yyyy_MM_dd-HH_mm_ss"
+BACKUP_TIME_FORMAT = "yyyy_MM_dd-HH_mm_ssxxx"
 GATEWAY_PREFIX = "PAGW-"
 MAX_NIC_INDEX = 31
 
@@ -37,10 +38,15 @@ def _matching(arrays: DataFrame, keep: Callable[[Column], Column], *cols: str) -
                     F.col("_e.line_no").alias("line_no"), F.col("_e.line").alias("line")))
 
 
+def _utc_time(text: Column, pattern: str) -> Column:
+    """The time that a name gives in UTC; NULL when it does not fit the pattern."""
+    return F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit(pattern))
+
+
 def _text_after_first(line: Column, sep: str) -> Column:
     """Text after the first ``sep``; the whole line when ``sep`` is absent, as ``cut`` does."""
     pos = F.instr(line, sep)
-    return F.when(pos > 0, line.substr(pos + len(sep), F.lit(1 << 30))).otherwise(line)
+    return F.when(pos > 0, line.substr(pos + len(sep), F.length(line))).otherwise(line)
 
 
 # ------------------------------------------------------------ controllers
@@ -100,7 +106,7 @@ def list_optical_drives(captures: DataFrame) -> DataFrame:
     cut = F.substring_index(F.col("line"), ",", 1)
     word = F.substring_index(cut, " ", 1)
     device = F.regexp_replace(word, r":\z", "")
-    media = F.when(F.instr(cut, " ") > 0, cut.substr(F.length(word) + 2, F.lit(1 << 30))) \
+    media = F.when(F.instr(cut, " ") > 0, cut.substr(F.length(word) + 2, F.length(cut))) \
         .otherwise(F.lit(""))
     return rows.select("host", "vm_id", "pos", device.alias("device"), media.alias("media"))
 
@@ -111,7 +117,7 @@ def list_snapshots(captures: DataFrame) -> DataFrame:
                      lambda l: l.contains("Snap-"), "host", "vm_id")
     name = ws_field(F.col("line"), 2)
     return rows.select("host", "vm_id", "pos", name.alias("name"),
-                       F.try_to_timestamp(name, F.lit(SNAPSHOT_NAME_FORMAT)).alias("taken_at"))
+                       _utc_time(name, SNAPSHOT_NAME_FORMAT).alias("taken_at"))
 
 
 def list_vms(captures: DataFrame) -> DataFrame:
@@ -147,7 +153,7 @@ def list_vm_nics(captures: DataFrame) -> DataFrame:
 
     def item(key: str) -> Column:
         hit = F.try_element_at(F.filter(items, lambda x: x.startswith(key + "=")), F.lit(1))
-        return hit.substr(len(key) + 2, 1 << 30)
+        return hit.substr(F.lit(len(key) + 2), F.length(hit))
 
     return rows.select(
         "host", "vm_id", nic.alias("nic"),
@@ -194,7 +200,7 @@ def backup_stores(captures: DataFrame) -> DataFrame:
     """Each hypervisor's configured backup store (first ``storage:`` line)."""
     arrays = latest_line_arrays(captures, "backup_conf")
     hit = F.try_element_at(F.filter(F.col("lines"), lambda l: l.startswith("storage:")), F.lit(1))
-    store = F.regexp_replace(hit.substr(9, 1 << 30), r"\A\s+|\s+\z", "")
+    store = F.regexp_replace(hit.substr(F.lit(9), F.length(hit)), r"\A\s+|\s+\z", "")
     per_capture = arrays.select("host", "ts", "capture_id", store.alias("storage"))
     return (per_capture.filter(F.col("storage").isNotNull()).groupBy("host")
             .agg(F.max_by("storage", F.struct("ts", "capture_id")).alias("storage")))
@@ -235,7 +241,7 @@ def backup_retention(backups: DataFrame, keep: int = 2) -> DataFrame:
     """
     stamp = F.regexp_extract("name", BACKUP_NAME_PATTERN, 1)
     timed = backups.withColumn(
-        "taken_at", F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit(BACKUP_TIME_FORMAT)))
+        "taken_at", _utc_time(stamp, BACKUP_TIME_FORMAT))
     w = Window.partitionBy("host", "storage", "vm_id").orderBy(
         F.col("taken_at").desc_nulls_last(), F.col("name").asc())
     ranked = timed.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackline.functions.ipv4 import last_octet, prefix24
+from rackline.operators.numbering import dense_number
 
 WIREGUARD_FILE = "wg0.conf"
 CHAP_FILE = "chap-secrets"
@@ -68,24 +69,34 @@ def latest_versions(versions: DataFrame, file: str) -> DataFrame:
             .agg(F.max_by("content", F.struct("ts", "version_id")).alias("content")))
 
 
+# Text of a section up to the next line that starts with a bracket; line ends are \n only.
+_SECTION_START = r"(?md)^(?=[^\S\n]*\[)"
+_PEER_HEADER = r"(?d)\A\s*\[Peer\]\s*?(\n|\z)"
+_ALLOWED_IPS = r"(?md)^[^\S\n]*AllowedIPs = ([^\n]*\S)"
+
+
+def peer_list(content: F.Column) -> F.Column:
+    """(peer_no, ip) of each uncommented ``[Peer]`` section with an AllowedIPs line.
+
+    The file is read within its row, so whole histories can be checked without a shuffle.
+    """
+    sections = F.filter(F.split(content, _SECTION_START), lambda s: s.rlike(_PEER_HEADER))
+    address = F.transform(sections, lambda s, i: F.struct(
+        (i + 1).alias("peer_no"),
+        F.trim(F.substring_index(F.regexp_extract(s, _ALLOWED_IPS, 1), "/", 1)).alias("ip"),
+        s.rlike(_ALLOWED_IPS).alias("given")))
+    return F.filter(address, lambda p: p["given"])
+
+
 def peer_addresses(files: DataFrame) -> DataFrame:
-    """(project, peer_no, ip) from uncommented ``[Peer]`` sections of WireGuard files."""
-    indexed = files.select("project", F.posexplode(_lines()).alias("_i", "_raw"))
-    line = F.regexp_replace(F.col("_raw"), r"\A\s+|\s+\z", "")
-    w = (Window.partitionBy("project").orderBy("_i")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = indexed.select(
-        "project", "_i", line.alias("line"),
-        F.when(line.startswith("["), line).alias("_header"),
-        F.when(line == "[Peer]", 1).otherwise(0).alias("_peer_start"))
-    sections = (marked
-                .withColumn("_section", F.last("_header", ignorenulls=True).over(w))
-                .withColumn("peer_no", F.sum("_peer_start").over(w).cast("int")))
-    allowed = sections.filter((F.col("_section") == "[Peer]")
-                              & F.col("line").startswith("AllowedIPs = "))
-    ip = F.substring_index(F.substring(F.col("line"), 14, 1 << 30), "/", 1)
-    first = allowed.groupBy("project", "peer_no").agg(F.min_by(ip, F.col("_i")).alias("ip"))
-    return first.select("project", "peer_no", F.trim(F.col("ip")).alias("ip"))
+    """(project, peer_no, ip) from the WireGuard file of each project."""
+    return files.select("project", F.inline(peer_list(F.col("content")))).drop("given")
+
+
+def outside_tunnel(ip: F.Column) -> F.Column:
+    """Whether an address is no member of the tunnel subnet."""
+    return ((prefix24(ip) != TUNNEL_PREFIX)
+            | ~ip.rlike(r"\A\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\z"))
 
 
 def audit_vpn_peers(versions: DataFrame) -> DataFrame:
@@ -96,19 +107,59 @@ def audit_vpn_peers(versions: DataFrame) -> DataFrame:
     marked = peers.join(repeats, ["project", "ip"], "left")
     problems = F.array_compact(F.array(
         F.when(F.col("_n") > 1, F.lit("repeated")),
-        F.when(prefix24(F.col("ip")) != TUNNEL_PREFIX, F.lit("outside"))
-        .when(~F.col("ip").rlike(r"\A\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\z"), F.lit("outside")),
+        F.when(outside_tunnel(F.col("ip")), F.lit("outside")),
         F.when(F.col("ip") == SERVER_ADDRESS, F.lit("server"))))
     return marked.select("project", "peer_no", "ip", F.explode(problems).alias("problem"))
 
 
+def roll_back_vpn_files(versions: DataFrame, out_dir: str) -> DataFrame:
+    """Restore each faulty WireGuard file from its newest version without faults.
+
+    A version is faulty when :func:`audit_vpn_peers` would report a peer of it. The restored
+    content becomes a new version one microsecond after the faulty one. The history with those
+    versions added is written to ``out_dir``; ``restore_id`` is NULL where no version is sound.
+    """
+    spark = versions.sparkSession
+    ips = F.transform(F.col("_peers"), lambda p: p["ip"])
+    faulty = ((F.size(F.array_distinct(ips)) < F.size(ips))
+              | F.exists(ips, lambda ip: outside_tunnel(ip) | (ip == SERVER_ADDRESS)))
+    checked = (versions.filter(F.col("file") == WIREGUARD_FILE)
+               .select("project", F.struct("ts", "version_id").alias("at"),
+                       peer_list(F.col("content")).alias("_peers"))
+               .select("project", "at", faulty.alias("faulty")))
+    ends = (checked.groupBy("project")
+            .agg(F.max(F.struct("at", "faulty")).alias("last"),
+                 F.max(F.when(~F.col("faulty"), F.col("at"))).alias("sound"))
+            .filter("last.faulty"))
+    after = F.when(F.col("at") > F.col("sound"), 1)
+    (checked.join(ends, "project")
+     .groupBy("project", F.col("last.at").alias("last"), "sound")
+     .agg(F.count(after).alias("n"))
+     .select("project", F.col("last.version_id").alias("version_id"),
+             F.col("sound.version_id").alias("restore_id"),
+             F.when(F.col("sound").isNotNull(), F.col("n")).alias("undone"),
+             F.col("last.ts").alias("ts"))
+     .write.parquet(f"{out_dir}/_plan.parquet"))
+    plan = spark.read.parquet(f"{out_dir}/_plan.parquet")
+    top = versions.agg(F.max("version_id").alias("_max"))
+    restored = (dense_number(plan.filter("restore_id IS NOT NULL").select("project", "restore_id",
+                                                                         "ts"), ["project"], "_k")
+                .join(versions.select(F.col("version_id").alias("restore_id"), "file", "content"),
+                      "restore_id")
+                .crossJoin(F.broadcast(top))
+                .select((F.col("_max") + F.col("_k")).alias("version_id"), "project", "file",
+                        F.timestamp_micros(F.unix_micros("ts") + 1).alias("ts"), "content"))
+    versions.unionByName(restored).write.parquet(f"{out_dir}/vpn_versions.parquet")
+    return plan.drop("ts")
+
+
 def gateway_addresses(versions: DataFrame) -> DataFrame:
     """Every address named in any version of a gateway's VPN files, once per project."""
     wg = versions.filter(F.col("file") == WIREGUARD_FILE).select(
         "project", F.explode(_lines()).alias("_l"))
     wg_line = F.regexp_replace(F.col("_l"), r"\A\s+|\s+\z", "")
     wg_ips = wg.filter(wg_line.startswith("AllowedIPs = ")).select(
-        "project", F.trim(F.substring_index(F.substring(wg_line, 14, 1 << 30), "/", 1)).alias("ip"))
+        "project", F.trim(F.substring_index(wg_line.substr(F.lit(14), F.length(wg_line)), "/", 1)).alias("ip"))
     chap = versions.filter(F.col("file") == CHAP_FILE).select(
         "project", F.explode(_lines()).alias("_l"))
     chap_ips = (chap.filter(~F.regexp_replace("_l", r"\A\s+", "").startswith("#")

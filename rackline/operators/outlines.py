@@ -52,7 +52,7 @@ def document_outlines(documents: DataFrame, text_col: str = "text") -> DataFrame
                 .filter(~F.col("_open") & ~F.col("line").startswith(FENCE)))
     level = F.length(F.regexp_extract("line", r"\A(#+)", 1))
     title = F.when(F.instr("line", " ") > 0,
-                   F.col("line").substr(F.instr("line", " ") + 1, F.lit(1 << 30))) \
+                   F.col("line").substr(F.instr("line", " ") + 1, F.length("line"))) \
         .otherwise(F.col("line"))
     out = headings.select("doc_id", "line_no", level.cast("int").alias("level"),
                           title.alias("title"), anchor(F.col("line")).alias("anchor"))

@@ -31,6 +31,7 @@ USERS_COMPONENT = "iDRAC.Embedded.1"
 LIFECYCLE_COMPONENT = "LifecycleController.Embedded.1"
 RAID_RESET = "RAIDresetConfig"
 VNC_ENABLE = "VNCServer.1#Enable"
+EMPTY_PROFILE = "<SystemConfiguration>\n</SystemConfiguration>\n"
 
 # Enrolment security baseline: (component FQDD, attribute, expected read-back value).
 SECURITY_BASELINE = (
@@ -71,7 +72,7 @@ def _flatten(profile, exported_at, host, content) -> list[tuple]:
     try:
         root = ET.fromstring(bytes(content).decode("iso-8859-1"))
     except (ET.ParseError, TypeError, ValueError) as exc:
-        return [(profile, exported_at, host, False, str(exc)[:200], None, None, None, None, None)]
+        return [(profile, exported_at, host, False, str(exc), None, None, None, None, None)]
     rows: list[tuple] = []
 
     def walk(elem, path: list[str]) -> None:
@@ -146,8 +147,11 @@ def _xml_text(text: str) -> str:
     return escape(text, {"\r": "&#13;"}).encode("latin-1", "xmlcharrefreplace").decode("latin-1")
 
 
-def _xml_attribute(text: str | None) -> str:
-    return quoteattr(text or "").encode("latin-1", "xmlcharrefreplace").decode("latin-1")
+def _xml_attribute(name: str, text: str | None) -> str:
+    """`` name="text"``, or nothing for an attribute that the element lacks."""
+    if text is None:
+        return ""
+    return f" {name}=" + quoteattr(text).encode("latin-1", "xmlcharrefreplace").decode("latin-1")
 
 
 def _build_document(rows: pd.DataFrame) -> str:
@@ -156,17 +160,17 @@ def _build_document(rows: pd.DataFrame) -> str:
         node = tree
         for fqdd in rec.component_path:
             node = node.setdefault(("C", fqdd), {})
-        if rec.name is not None and not pd.isna(rec.pos):
+        if not pd.isna(rec.pos):
             node.setdefault(("A",), []).append((int(rec.pos), rec.name, rec.value))
     out: list[str] = ["<SystemConfiguration>\n"]
 
     def emit(node: dict, indent: str) -> None:
         for _, name, value in sorted(node.get(("A",), []), key=lambda a: a[0]):
             text = "" if value is None else _xml_text(value)
-            out.append(f"{indent}<Attribute Name={_xml_attribute(name)}>{text}</Attribute>\n")
+            out.append(f"{indent}<Attribute{_xml_attribute('Name', name)}>{text}</Attribute>\n")
         for key, child in node.items():
             if key[0] == "C":
-                out.append(f"{indent}<Component FQDD={_xml_attribute(key[1])}>\n")
+                out.append(f"{indent}<Component{_xml_attribute('FQDD', key[1])}>\n")
                 emit(child, indent + "  ")
                 out.append(f"{indent}</Component>\n")
 
@@ -211,7 +215,7 @@ def sanitize_profiles(attributes: DataFrame) -> DataFrame:
     document) and joined back on the document key.
     """
     doc = ["profile", "exported_at"]
-    rows = attributes.filter(~((F.col("fqdd") == USERS_COMPONENT)
+    rows = attributes.filter(~(F.col("fqdd").eqNullSafe(USERS_COMPONENT)
                                & F.coalesce(F.col("name").startswith("Users."), F.lit(False))))
     resets = (attributes.filter(F.col("fqdd").startswith("RAID.") & (F.col("name") == RAID_RESET))
               .groupBy(*doc).agg(F.collect_set("component_path").alias("_all"))
@@ -263,22 +267,24 @@ def latest_profile_per_host(parsed: DataFrame) -> DataFrame:
     return good.join(latest, ["host", "exported_at"], "left_semi")
 
 
-def audit_settings(parsed: DataFrame) -> DataFrame:
-    """Each server's latest profile against the enrolment security baseline.
+def checked_settings(parsed: DataFrame) -> DataFrame:
+    """Baseline settings found in each host's latest well-formed profile, with expected values.
 
     The baseline is a fixed 19-row table, so broadcasting it is bounded.
     """
-    spark = parsed.sparkSession
-    baseline = spark.createDataFrame(list(SECURITY_BASELINE),
-                                     "fqdd string, name string, expected string")
-    rows = latest_profile_per_host(parsed)
-    hosts = rows.select("host").distinct()
-    seen = (rows.filter(F.col("name").isNotNull())
+    baseline = parsed.sparkSession.createDataFrame(
+        list(SECURITY_BASELINE), "fqdd string, name string, expected string")
+    return (latest_profile_per_host(parsed).filter(F.col("name").isNotNull())
             .join(F.broadcast(baseline), ["fqdd", "name"])
             .groupBy("host", "fqdd", "name")
             .agg(F.min_by("value", F.struct("exported_at", "pos")).alias("value"),
                  F.first("expected").alias("expected")))
-    per_host = seen.groupBy("host").agg(
+
+
+def audit_settings(parsed: DataFrame) -> DataFrame:
+    """Each server's latest profile against the enrolment security baseline."""
+    hosts = parsed.filter("ok").select("host").distinct()
+    per_host = checked_settings(parsed).groupBy("host").agg(
         F.count(F.lit(1)).alias("_present"),
         F.count_if(~F.col("value").eqNullSafe(F.col("expected"))).alias("_mismatched"))
     checked = len(SECURITY_BASELINE)
@@ -289,6 +295,44 @@ def audit_settings(parsed: DataFrame) -> DataFrame:
             .withColumn("compliant", (F.col("mismatched") == 0) & (F.col("missing") == 0)))
 
 
+def prepare_restores(names: DataFrame, docs: DataFrame, out_dir: str) -> DataFrame:
+    """The import document of every server, cleaned from its earliest well-formed export.
+
+    ``names``: host and profile. Status is ready, unreadable (exports exist, none parses) or
+    missing. The content's digest stands in for the host column, which tells exports of one
+    profile and time apart. Each document is parsed once, into ``out_dir``; the documents to
+    import are written there too, and the exports stay as they are.
+    """
+    spark = docs.sparkSession
+    exports = (docs.join(names.select("profile"), "profile", "left_semi")
+               .select("profile", "exported_at", F.sha2("content", 256).alias("host"), "content")
+               .dropDuplicates(["profile", "exported_at", "host"]))
+    parse_profiles(exports).write.parquet(f"{out_dir}/parsed")
+    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    sources = parsed.groupBy("profile").agg(
+        F.min(F.when(F.col("ok"), F.struct("exported_at", "host"))).alias("source"))
+    chosen = sources.select("profile", "source.exported_at", "source.host")
+    rows = (parsed.join(chosen, ["profile", "exported_at", "host"], "left_semi")
+            .filter("component_path IS NOT NULL").select(*ATTRIBUTE_COLUMNS))
+    written = write_profiles(sanitize_profiles(rows)).select("profile", "xml")
+    status = (F.when(F.col("source").isNotNull(), "ready")
+              .when(F.col("known"), "unreadable").otherwise("missing"))
+    plan = (names.select("host", "profile")
+            .join(sources.withColumn("known", F.lit(True)), "profile", "left")
+            .join(written, "profile", "left")
+            .select("host", "profile", status.alias("status"),
+                    F.col("source.exported_at").alias("exported_at"),
+                    # A source without attributes gives a document without components.
+                    F.when(F.col("source").isNotNull(), F.coalesce("xml", F.lit(EMPTY_PROFILE)))
+                    .alias("xml")))
+    plan.write.parquet(f"{out_dir}/restores")
+    restores = spark.read.parquet(f"{out_dir}/restores")
+    (restores.filter("status = 'ready'").select("host", "profile", F.encode("xml", "ISO-8859-1")
+                                                .alias("content"))
+     .write.parquet(f"{out_dir}/imports"))
+    return restores
+
+
 def account_template(spark) -> DataFrame:
     """The 30 (role, attribute, value) settings of the three controller accounts."""
     rows = []

@@ -7,11 +7,11 @@ and ``instances`` records which slot each project holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackline.functions import settings as S
-from rackline.functions.ipv4 import prefix24
+from rackline.functions.ipv4 import ip_to_long, long_to_ip, prefix24
 from rackline.functions.text import name_code, name_key, strip_space
 from rackline.operators.numbering import dense_number, ordered_scan
 
@@ -205,6 +205,10 @@ def extract_slot_setting(slots: DataFrame, key: str = "PAGW_MGMT_VLAN") -> DataF
 
 # ------------------------------------------------------------ range blocks
 
+CHUNK_ADDRESSES = 4096
+VLAN_KEY = "PAGW_MGMT_VLAN"
+
+
 def expand_slot_ranges(blocks: DataFrame, first_slot_id: int = 1) -> DataFrame:
     """One slot per address of each inclusive range, in block then address order.
 
@@ -212,7 +216,8 @@ def expand_slot_ranges(blocks: DataFrame, first_slot_id: int = 1) -> DataFrame:
     NULL to keep counting). The management VLAN rises by one per address and
     carries on into the next block unless that block sets its own start.
     Reversed ranges are rejected as empty. Block offsets come from a
-    distributed running scan; expansion is a row-local ``explode``.
+    distributed running scan. A block is first cut into chunks, which are spread over
+    tasks and expanded there, so a large block is never one array or one task.
     """
     sized = blocks.withColumn(
         "_size", F.when(F.col("last_ip") >= F.col("first_ip"),
@@ -225,10 +230,15 @@ def expand_slot_ranges(blocks: DataFrame, first_slot_id: int = 1) -> DataFrame:
         .withColumnRenamed("_before", "_anchor_before")
     with_anchor = scanned.join(anchors, F.col("_anchor.block_no") == F.col("_anchor_no"), "left")
     start_vlan = F.col("_anchor.first_vlan") + (F.col("_before") - F.col("_anchor_before"))
-    exploded = with_anchor.filter(F.col("_size") > 0).select(
-        "block_no", "_before", start_vlan.alias("_vlan0"),
-        F.posexplode(F.sequence(F.col("first_ip"), F.col("last_ip"))).alias("_i", "ip_num"))
-    from rackline.functions.ipv4 import long_to_ip
+    chunks = with_anchor.filter(F.col("_size") > 0).select(
+        "block_no", "_before", start_vlan.alias("_vlan0"), "first_ip", "last_ip",
+        F.explode(F.sequence("first_ip", "last_ip", F.lit(CHUNK_ADDRESSES).cast("long")))
+        .alias("_from"))
+    last = F.least(F.col("_from") + CHUNK_ADDRESSES - 1, F.col("last_ip"))
+    exploded = (chunks.repartition("block_no", "_from")
+                .select("block_no", "_before", "_vlan0", "first_ip",
+                        F.explode(F.sequence("_from", last)).alias("ip_num"))
+                .withColumn("_i", F.col("ip_num") - F.col("first_ip")))
     return exploded.select(
         (F.lit(first_slot_id) + F.col("_before") + F.col("_i")).cast("long").alias("slot_id"),
         "block_no",
@@ -237,6 +247,61 @@ def expand_slot_ranges(blocks: DataFrame, first_slot_id: int = 1) -> DataFrame:
     )
 
 
+def extend_slot_pool(slots: DataFrame, out_dir: str) -> DataFrame:
+    """Complete every /16 range that the pool touches: one new slot per missing address.
+
+    New slots take ids above the greatest one in address order over all ranges. They inherit the
+    settings of their range's newest slot, apart from its password, and count its management
+    VLAN on. A range has 65,536 addresses, so a window over one range is bounded, and so is
+    the table of ranges itself. The pool with the new slots is written to ``out_dir``.
+    """
+    spark = slots.sparkSession
+    held = (slots.withColumn("ip_num", ip_to_long(F.col("ip"))).filter("ip_num IS NOT NULL")
+            .withColumn("range_no", F.shiftright("ip_num", 16)))
+    ranges = held.groupBy("range_no").agg(
+        F.max("slot_id").alias("slot_id"),
+        (F.lit(1 << 16) - F.count_distinct("ip_num")).alias("_new"))
+    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_new").over(
+        Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+
+    source = slots.join(ranges.select("slot_id"), "slot_id", "left_semi")
+    settings = decode_slot_settings(source)
+    # Settings are written in key order, so the new VLAN goes between two encoded halves.
+    first = encode_slot_settings(settings.filter(F.col("key") < VLAN_KEY))
+    rest = encode_slot_settings(settings.filter(F.col("key") > VLAN_KEY))
+    vlan = F.regexp_extract(S.last_setting(F.col("environment"), VLAN_KEY),
+                            r"\A\s*([0-9]+)\s*\z", 1).try_cast("long")
+    inherited = (source.select("slot_id", vlan.alias("_vlan"),
+                               S.last_setting(F.col("environment"), "PAGW_HOST").alias("host"))
+                 .join(first.withColumnRenamed("environment", "_first"), "slot_id", "left")
+                 .join(rest.withColumnRenamed("environment", "_rest"), "slot_id", "left"))
+
+    blocks = ranges.select("range_no", F.explode(F.sequence(F.lit(0), F.lit(255))).alias("_c"))
+    addresses = (blocks.repartition("range_no", "_c").select(
+        "range_no", F.explode(F.sequence(F.lit(0), F.lit(255))).alias("_d"), "_c")
+        .select("range_no", (F.shiftleft("range_no", 16) + F.col("_c") * 256 + F.col("_d"))
+                .alias("ip_num")))
+    missing = (addresses.join(held.select("range_no", "ip_num"), ["range_no", "ip_num"],
+                              "left_anti")
+               .withColumn("_k", F.row_number().over(
+                   Window.partitionBy("range_no").orderBy("ip_num"))))
+    top = slots.agg(F.max("slot_id").alias("_max"))
+    new_vlan = F.col("_vlan") + F.col("_k")
+    (missing.join(ranges.join(inherited, "slot_id").drop("slot_id"), "range_no")
+     .crossJoin(F.broadcast(top))
+     .select((F.col("_max") + F.col("_before") + F.col("_k")).alias("slot_id"),
+             long_to_ip(F.col("ip_num")).alias("ip"), "host", new_vlan.alias("mgmt_vlan"),
+             F.concat(F.coalesce("_first", F.lit("")),
+                      F.coalesce(S.encode_pair(F.lit(VLAN_KEY), new_vlan.cast("string")),
+                                 F.lit("")),
+                      F.coalesce("_rest", F.lit(""))).alias("environment"))
+     .write.parquet(f"{out_dir}/_added.parquet"))
+    added = spark.read.parquet(f"{out_dir}/_added.parquet")
+    slots.unionByName(added.select("slot_id", "ip", F.lit(False).alias("ignored"), "environment")
+                      ).write.parquet(f"{out_dir}/slots.parquet")
+    return added.drop("environment")
+
+
 def inherit_block_settings(block_settings: DataFrame, blocks: DataFrame) -> DataFrame:
     """Settings in force in each block: set in a block, kept until redefined or unset.
 
@@ -244,7 +309,6 @@ def inherit_block_settings(block_settings: DataFrame, blocks: DataFrame) -> Data
     opens an interval up to the key's next event; set intervals are expanded
     over the block numbers they cover and kept where a block exists.
     """
-    from pyspark.sql import Window
     last_block = blocks.agg(F.max("block_no").alias("_last"))
     w = Window.partitionBy("key").orderBy("block_no")
     events = (block_settings

@@ -172,6 +172,18 @@ def remove_projects(spark: SparkSession, root: str, out_dir: str | None = None)
                              C.resolve_group_paths(t.conn_groups), out_dir)
 
 
+def retire_projects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Remove requested projects, keeping their servers and VMs in the default project."""
+    t = Tables(spark, root)
+    return M.retire_projects(_catalog(t), t.project_requests, default_project(spark, root),
+                             out_dir or work_dir(spark, "catalog-retire"))
+
+
+def extend_slot_pool(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Complete the pool's address ranges with new slots, as a new version of the table."""
+    return O.extend_slot_pool(Tables(spark, root).slots, out_dir or work_dir(spark, "slot-pool"))
+
+
 def apply_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Apply the project creations of the request batch to ``conn_groups`` as keyed
     inserts, plus updates that re-trim stored project names, and write the new table."""

@@ -9,6 +9,8 @@ from rackline.operators import auth as A
 from rackline.operators import jobs as J
 from rackline.operators import network as N
 from rackline.operators import profiles as P
+from rackline.operators.acceptance import accept_servers as accept
+from rackline.operators.inventory import profile_names
 from rackline.session import work_dir
 from rackline.sources.tables import Tables
 
@@ -45,7 +47,15 @@ def ingest_profiles(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def _attributes(spark: SparkSession, root: str) -> DataFrame:
-    return P.ingest_profiles(Tables(spark, root).profile_docs)
+    """Attribute rows, parsed once into the shared folder however often a job reads them."""
+    return P.ingest_profiles(Tables(spark, root).profile_docs, work_dir(spark, "profiles"))
+
+
+def parsed_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every document with its parse result, parsed once into the shared folder."""
+    path = work_dir(spark, "parsed-profiles")
+    P.parse_profiles(Tables(spark, root).profile_docs).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +71,7 @@ def profile_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_settings(spark: SparkSession, root: str) -> DataFrame:
-    return P.audit_settings(P.parse_profiles(Tables(spark, root).profile_docs))
+    return P.audit_settings(parsed_profiles(spark, root))
 
 
 def vpn_config_history(spark: SparkSession, root: str) -> DataFrame:
@@ -72,6 +82,29 @@ def audit_vpn_peers(spark: SparkSession, root: str) -> DataFrame:
     return N.audit_vpn_peers(Tables(spark, root).vpn_versions)
 
 
+def roll_back_vpn_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Restore faulty WireGuard files as new versions; returns what was restored for whom."""
+    return N.roll_back_vpn_files(Tables(spark, root).vpn_versions,
+                                 out_dir or work_dir(spark, "vpn-rollback"))
+
+
+def prepare_restores(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned firmware profile that each server's controller is to import."""
+    t = Tables(spark, root)
+    return P.prepare_restores(profile_names(t.captures), t.profile_docs,
+                              out_dir or work_dir(spark, "restores"))
+
+
+def accept_servers(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the records prove that each server is enrolled, and which stages are open."""
+    t = Tables(spark, root)
+    submitted = (t.job_events.filter("phase = 'submit'").select("event_id", "direction")
+                 .dropDuplicates(["event_id"]))
+    outcomes = J.job_outcomes(t.job_events).join(submitted, "event_id")
+    return accept(t.captures, parsed_profiles(spark, root), outcomes, t.connections,
+                  t.conn_params)
+
+
 def classify_addresses(spark: SparkSession, root: str) -> DataFrame:
     return N.classify_addresses(N.gateway_addresses(Tables(spark, root).vpn_versions))
 

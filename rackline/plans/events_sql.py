@@ -66,3 +66,15 @@ SELECT version_id, project, file, ts AS valid_from,
 FROM vpn_versions
 WINDOW w AS (PARTITION BY project, file ORDER BY ts, version_id)
 """
+
+BREACH_ALERTS_SQL = r"""
+WITH logins AS (
+    SELECT DISTINCT event_id, gateway, source_ip, ts, user_name, failed
+    FROM auth_events WHERE source_ip NOT LIKE '127.%')
+SELECT s.event_id, s.gateway, s.source_ip, s.ts, s.user_name, count(*) AS failures
+FROM logins s JOIN logins f
+  ON f.failed AND f.gateway = s.gateway AND f.source_ip = s.source_ip
+ AND f.ts BETWEEN s.ts - INTERVAL 1 HOUR AND s.ts
+WHERE NOT s.failed
+GROUP BY ALL HAVING count(*) >= 6
+"""

@@ -9,6 +9,9 @@ from rackline.operators import commands as K
 from rackline.operators import inventory as V
 from rackline.operators import profiles as P
 from rackline.operators import slots as O
+from rackline.operators import vm_entries as E
+from rackline.operators.acceptance import confirm_setting_changes as confirm
+from rackline.operators.catalog import resolve_group_paths
 from rackline.plans.catalog import _catalog, default_project, project_slots
 from rackline.session import work_dir
 from rackline.sources import captures as CAP
@@ -126,11 +129,25 @@ def unsafe_state_intervals(spark: SparkSession, root: str) -> DataFrame:
     return intervals(setting_states(Tables(spark, root).captures))
 
 
-def enrol_servers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    from rackline.plans.catalog import enrol_servers as run
-    return run(spark, root, out_dir)
+def confirm_setting_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each written controller setting was acknowledged and took effect."""
+    return confirm(Tables(spark, root).captures)
 
 
+def audit_vm_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each VM is plugged into its project's network segment, and no other's."""
+    t = Tables(spark, root)
+    return E.audit_vm_segments(t.conn_groups, resolve_group_paths(t.conn_groups),
+                               project_slots(spark, root), V.list_vm_nics(t.captures))
+
+
+def sync_vm_catalog(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Match the catalog's VM entries with the VMs listed, as a new catalog version."""
+    t = Tables(spark, root)
+    resources = M.default_resources(default_project(spark, root), t.conn_groups)
+    return E.sync_vm_catalog(_catalog(t), V.list_vms(t.captures), resources,
+                             out_dir or work_dir(spark, "catalog-sync-vms"))
+
 
 def capture_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Age of each host's newest capture of every kind, flagging stale inventory."""

@@ -196,6 +196,34 @@ def hourly_stream(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
                     F.col("sources").cast("long")))
 
 
+BREACH_FAILURES = 6
+
+
+def breach_alerts(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Successful logins that follow at least six failures of their source within an hour.
+
+    Logins are joined with the failures of the same gateway and source up to an hour before
+    them and counted per login. Both steps keep small state rows that the watermark clears. A
+    login is reported once, when rows that could still change its count would be too late.
+    """
+    # Spark drops rows exactly at the watermark, but those of that age still count here.
+    unique = (events.select("event_id", "gateway", "source_ip", "ts", "user_name", "failed")
+              .withWatermark("ts", f"{lateness} 1 second")
+              .dropDuplicatesWithinWatermark(["event_id"])
+              .filter((F.col("event_id") != HEARTBEAT_ID)
+                      & ~F.col("source_ip").startswith(LOOPBACK_PREFIX)))
+    failures = unique.filter("failed").select(
+        F.col("gateway").alias("f_gateway"), F.col("source_ip").alias("f_source"),
+        F.col("ts").alias("f_ts"))
+    pairs = unique.filter("NOT failed").join(failures, F.expr(
+        "gateway = f_gateway AND source_ip = f_source "
+        "AND f_ts >= ts - INTERVAL 1 HOUR AND f_ts <= ts"))
+    return (pairs.select("event_id", "gateway", "source_ip", "ts", "user_name")
+            .groupBy("event_id", "gateway", "source_ip", "ts", "user_name")
+            .agg(F.count(F.lit(1)).alias("failures"))
+            .filter(F.col("failures") >= BREACH_FAILURES))
+
+
 def _drain(query) -> None:
     """Process everything available, including the batches that only advance the
     watermark and fire timeouts, then stop the query."""
