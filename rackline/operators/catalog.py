@@ -97,13 +97,20 @@ def check_constraints(slots: DataFrame, instances: DataFrame, default_slot: Data
                 .filter(F.col("n") > 1)
                 .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "key", "n"))
 
+    def each(df: DataFrame, table: str, *rules: tuple) -> DataFrame:
+        """Rows breaking any of the (rule, condition, key) in one pass over the table."""
+        broken = F.array_compact(F.array(*[
+            F.when(bad, F.struct(F.lit(rule).alias("rule"), key.alias("key")))
+            for rule, bad, key in rules]))
+        return (df.select(F.inline(broken)).groupBy("rule", "key").agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit(table).alias("table_name"), "rule", "key", "n"))
+
     def rows(df: DataFrame, table: str, rule: str, key) -> DataFrame:
         return (df.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
                 .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "key", "n"))
 
-    def nulls(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
-        bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-        return rows(df.filter(bad), table, "not_null", txt(cols[0]))
+    def null(*cols: str) -> tuple:
+        return "not_null", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]), txt(cols[0])
 
     def missing(child: DataFrame, col: str, parent: DataFrame, pcol: str, table: str) -> DataFrame:
         refs = child.filter(F.col(col).isNotNull()).select(F.col(col).alias("_ref"))
@@ -121,13 +128,12 @@ def check_constraints(slots: DataFrame, instances: DataFrame, default_slot: Data
         dup(params, "conn_params", "primary_key", ["connection_id", "name"]),
         dup(instances.filter(F.col("slot_id").isNotNull()), "instances", "unique", ["slot_id"]),
         dup(instances.filter(F.col("group_id").isNotNull()), "instances", "unique", ["group_id"]),
-        nulls(slots, "slots", ["slot_id", "ip", "ignored", "environment"]),
-        nulls(instances, "instances", ["slot_id", "group_id"]),
-        nulls(default_slot, "default_slot", ["slot_id"]),
-        rows(connections.filter(F.col("name").isNull()), "connections", "not_null",
-             txt("connection_id")),
-        rows(slots.filter(F.length("ip") > 15), "slots", "length", F.col("ip")),
-        rows(slots.filter(F.length("environment") > 5000), "slots", "length", F.col("environment")),
+        each(slots, "slots", null("slot_id", "ip", "ignored", "environment"),
+             ("length", F.length("ip") > 15, F.col("ip")),
+             ("length", F.length("environment") > 5000, F.col("environment"))),
+        each(instances, "instances", null("slot_id", "group_id")),
+        each(default_slot, "default_slot", null("slot_id")),
+        each(connections, "connections", ("not_null", F.col("name").isNull(), txt("connection_id"))),
         missing(instances, "slot_id", slots, "slot_id", "instances"),
         missing(instances, "group_id", groups, "group_id", "instances"),
         missing(default_slot, "slot_id", slots, "slot_id", "default_slot"),

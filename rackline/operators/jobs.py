@@ -7,7 +7,7 @@ completed only when its success code is seen within the deadline.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackline.operators.commands import reply_checks
@@ -19,6 +19,10 @@ SUCCESS_CODES = (("export", "SYS043"), ("import", "SYS053"))
 # Enrolment stages in run order with the exit code a failure in each gives.
 ENROLMENT_STAGES = (("aborted", 9), ("security", 10), ("vnc", 20), ("users", 30),
                     ("profile", 40), ("gateway", 50), ("catalog", 60))
+# Security, vnc, users and profile leave timed records.
+RECORDED_STAGES = 4
+# A host that is silent for longer than this starts a new run with its next step.
+RUN_PAUSE_S = 3600
 
 
 def success_code(direction) -> F.Column:
@@ -84,41 +88,50 @@ def job_duration_quantiles(events: DataFrame, outcomes: DataFrame,
         .select("direction", "jobs", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def enrolment_steps(captures: DataFrame) -> DataFrame:
-    """Enrolment steps recorded as controller command replies, one run per controller.
+def enrolment_steps(captures: DataFrame, events: DataFrame) -> DataFrame:
+    """Enrolment steps on record: host, ts, stage and whether the step went well.
 
-    A ``racadm set`` reply is a step of the stage its attribute belongs to
-    (local security and IPMI settings: security; VNC server: vnc; user
-    accounts: users); the step passes when the reply is acknowledged
-    without error.
+    A written setting is a step of the stage that writes it and must be acknowledged. A profile
+    export is the profile stage and must complete. Attaching the gateway and filling the catalog
+    leave no timed record.
     """
-    replies = captures.filter(F.col("kind") == "command_reply").dropDuplicates(["capture_id"])
-    cmd = F.coalesce(F.col("command"), F.lit(""))
-    stage = (F.when(cmd.contains("iDRAC.Users."), F.lit("users"))
-             .when(cmd.contains("iDRAC.VNCServer."), F.lit("vnc"))
-             .when(cmd.contains("iDRAC.LocalSecurity.") | cmd.contains("iDRAC.IPMILan.")
-                   | cmd.contains("OS-BMC"), F.lit("security")))
-    checks = reply_checks(F.col("output"))
-    return replies.select(F.col("host").alias("run_id"), "ts", "capture_id",
-                          stage.alias("stage"), (checks["submit"]).alias("ok")) \
-        .filter(F.col("stage").isNotNull())
-
-
-def enrolment_outcomes(steps: DataFrame, required=("security", "vnc", "users")) -> DataFrame:
-    """First failing stage of each run and its exit code; 0 when every required stage
-    passed; NULL when the run is unfinished (a required stage never ran)."""
-    spark = steps.sparkSession
-    stages = spark.createDataFrame(
-        [(name, i, code) for i, (name, code) in enumerate(ENROLMENT_STAGES)],
-        "stage string, stage_no int, code int")
-    ranked = steps.join(F.broadcast(stages), "stage")
-    per_run = ranked.groupBy("run_id").agg(
-        F.min(F.when(~F.col("ok"), F.struct("stage_no", "stage", "code"))).alias("_fail"),
-        F.collect_set("stage").alias("_seen"))
-    finished = F.forall(F.array(*[F.lit(s) for s in required]),
-                        lambda s: F.array_contains(F.col("_seen"), s))
+    setting = F.coalesce("command", F.lit(""))
+    stage = (F.when(setting.contains("iDRAC.Users.") | setting.contains("iDRAC.IPMILan."), "users")
+             .when(setting.contains("iDRAC.VNCServer."), "vnc")
+             .when(setting.contains("iDRAC.LocalSecurity.") | setting.contains("OS-BMC"),
+                   "security"))
+    written = (captures.filter("kind = 'command_reply'")
+               .select("capture_id", "host", "ts", stage.alias("stage"),
+                       reply_checks(F.col("output"))["ack"].alias("ok"))
+               .filter("stage IS NOT NULL").dropDuplicates(["capture_id"]).drop("capture_id"))
+    exports = (events.filter("phase = 'submit' AND direction = 'export'")
+               .select("event_id", "ts").dropDuplicates(["event_id"]))
+    profiles = job_outcomes(events).join(exports, "event_id").select(
+        "host", "ts", F.lit("profile").alias("stage"), (F.col("outcome") == "completed").alias("ok"))
+    return written.unionByName(profiles)
+
+
+def enrolment_outcomes(steps: DataFrame, pause_s: int = RUN_PAUSE_S) -> DataFrame:
+    """First failing stage of each enrolment run and its exit code.
+
+    Steps of one host belong to one run until it pauses for longer than ``pause_s``. The code is
+    0 when every recorded stage was passed, and NULL when the run stopped before the last one.
+    """
+    order = Window.partitionBy("host").orderBy("ts")
+    pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(order))
+    runs = (steps.withColumn("starts", F.when(pause <= pause_s * 1_000_000, 0).otherwise(1))
+            .withColumn("run_no", F.sum("starts").over(order)))
+    number = F.lit(None).cast("int")
+    for i, (name, _) in enumerate(ENROLMENT_STAGES):
+        number = F.when(F.col("stage") == name, i).otherwise(number)
+    codes = F.array(*[F.struct(F.lit(name).alias("stage"), F.lit(code).alias("code"))
+                      for name, code in ENROLMENT_STAGES])
+    per_run = runs.groupBy("host", "run_no").agg(
+        F.min("ts").alias("started_at"), F.min(F.when(~F.col("ok"), number)).alias("failed"),
+        F.count_distinct("stage").alias("stages"))
+    failure = F.get(codes, F.col("failed"))
     return per_run.select(
-        "run_id",
-        F.col("_fail.stage").alias("failed_stage"),
-        F.when(F.col("_fail").isNotNull(), F.col("_fail.code"))
-        .when(finished, F.lit(0)).cast("int").alias("code"))
+        F.concat_ws("#", "host", "run_no").alias("run_id"), "host", "started_at",
+        failure["stage"].alias("failed_stage"),
+        F.when(F.col("failed").isNotNull(), failure["code"])
+        .when(F.col("stages") == RECORDED_STAGES, 0).alias("code"))

@@ -119,9 +119,10 @@ def plan_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrolment_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """First failing enrolment stage per controller, from its recorded command replies."""
+    """First failing stage of each enrolment run, from command replies and profile exports."""
     from rackline.operators.jobs import enrolment_outcomes as outcomes, enrolment_steps
-    return outcomes(enrolment_steps(Tables(spark, root).captures))
+    t = Tables(spark, root)
+    return outcomes(enrolment_steps(t.captures, t.job_events))
 
 
 def unsafe_state_intervals(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from rackline.streaming.auth import _drain
 
 FILE_EVENT_SCHEMA = ("library string, name string, depth int, file_type string, "
                      "event_id long, ts timestamp, op string")
+LISTING_HEADER = "Volid"
 _ISO_FIELD = r"\A\s*([^:/\s]+):iso/(\S+)"
 
 
@@ -26,10 +27,12 @@ def listing_events(captures: DataFrame) -> DataFrame:
 
     Each listing is compared with the previous listing of the same host and
     store (a window over one store's listings); the first listing creates
-    every file it shows.
+    every file it shows. Output without the listing's header, such as an error
+    reply, says nothing about the files and is left out.
     """
     arrays = line_arrays(captures.filter(F.col("kind") == "volume_list")
-                         .dropDuplicates(["capture_id"]))
+                         .dropDuplicates(["capture_id"])) \
+        .filter(F.exists("lines", lambda l: l.contains(LISTING_HEADER)))
     files = arrays.select(
         "host", "storage", "capture_id", "ts",
         F.array_distinct(F.filter(F.transform(
@@ -41,17 +44,17 @@ def listing_events(captures: DataFrame) -> DataFrame:
     diffed = files.select("host", "capture_id", "ts",
                           F.array_except("files", prev).alias("_created"),
                           F.array_except(prev, "files").alias("_deleted"))
-    events = diffed.select("host", "capture_id", "ts", F.posexplode(F.concat(
+    events = diffed.select("host", "capture_id", "ts", F.explode(F.concat(
         F.transform("_created", lambda f: F.struct(f.alias("f"), F.lit("create").alias("op"))),
         F.transform("_deleted", lambda f: F.struct(f.alias("f"), F.lit("delete").alias("op"))),
-    )).alias("_i", "_e"))
+    )).alias("_e"))
     path = F.col("_e.f.path")
     return events.select(
         F.concat_ws("/", "host", F.col("_e.f.store")).alias("library"),
         path.alias("name"),
         F.size(F.split(path, "/")).cast("int").alias("depth"),
         F.lit("file").alias("file_type"),
-        (F.col("capture_id") * 1_000_000 + F.col("_i")).alias("event_id"),
+        F.col("capture_id").alias("event_id"),
         "ts", F.col("_e.op").alias("op"))
 
 
@@ -63,15 +66,25 @@ def library_stream(file_events: DataFrame) -> DataFrame:
             .select("library", "name", (F.col("_op") == "create").alias("present")))
 
 
-def run_snapshots(stream: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Run a complete-mode aggregate over all available input, keeping its latest snapshot."""
+def follow_library(stream: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Write the files that each batch changed to a folder of that batch.
+
+    A batch that is repeated after a failure replaces only its own folder, so readers always
+    find every earlier change.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    query = (stream.writeStream.outputMode("complete").foreachBatch(write)
+    query = (stream.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start())
     _drain(query)
 
 
+def current_library(changes: DataFrame) -> DataFrame:
+    """Each file's state after its latest change."""
+    return (changes.groupBy("library", "name")
+            .agg(F.max_by("present", "batch").alias("present")))
+
+
 def read_file_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(FILE_EVENT_SCHEMA).parquet(folder)

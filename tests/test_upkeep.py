@@ -15,6 +15,7 @@ from conftest import rows
 
 from rackline.operators import acceptance, network, profiles, vm_entries
 from rackline.operators.catalog import check_constraints
+from rackline.operators.jobs import enrolment_outcomes, enrolment_steps
 from rackline.plans import catalog, events, events_sql, inventory, inventory_sql, streams
 from rackline.sources.tables import CATALOG_TABLES, SCHEMAS, Tables
 
@@ -212,3 +213,57 @@ def test_peers_are_read_within_sections(spark):
             "#[Peer]\n  AllowedIPs = 192.168.213.4/32\r\n[Peer]\n[Peer]\nAllowedIPs = 3.3.3.3")
     files = spark.createDataFrame([("p", text)], "project string, content string")
     assert rows(network.peer_addresses(files)) == [("p", 1, "192.168.213.4"), ("p", 3, "3.3.3.3")]
+
+
+def test_a_good_run_follows_a_failed_one(spark):
+    def step(minute: int, stage: str, ok: bool = True):
+        return "h", T0 + dt.timedelta(minutes=minute), stage, ok
+
+    steps = spark.createDataFrame(
+        [step(0, "security"), step(1, "users", False), step(2, "vnc", False),
+         step(300, "security"), step(301, "vnc"), step(302, "users"), step(303, "profile"),
+         step(900, "security")], "host string, ts timestamp, stage string, ok boolean")
+    assert rows(enrolment_outcomes(steps), "run_id", "failed_stage", "code") == [
+        ("h#1", "vnc", 20), ("h#2", None, 0), ("h#3", None, None)]
+
+
+def test_enrolment_steps_need_an_acknowledgement(spark):
+    captures = spark.createDataFrame(
+        [(i, "h", None, None, "command_reply", f"racadm set iDRAC.{s} 1", T0, out)
+         for i, (s, out) in enumerate([("IPMILan.Enable", "\n\n"),
+                                       ("VNCServer.Enable", "modified successfully\n")])],
+        SCHEMAS["captures"])
+    steps = enrolment_steps(captures, spark.createDataFrame([], SCHEMAS["job_events"]))
+    assert rows(steps, "stage", "ok") == [("users", False), ("vnc", True)]
+
+
+def test_image_library_goes_on_with_new_listings(spark, tmp_path):
+    def listing(number: int, output: str):
+        return (number, "h", None, "s", "volume_list", "", T0 + dt.timedelta(hours=number), output)
+
+    head, path = "Volid Format Type Size\n", str(tmp_path / "captures.parquet")
+    out = str(tmp_path / "out")
+    spark.createDataFrame([listing(1, head + "s:iso/a.iso iso\ns:iso/b.iso iso\n"),
+                           listing(2, "storage 's' is not online\n")],
+                          SCHEMAS["captures"]).write.parquet(path)
+    assert rows(streams.stream_image_library(spark, str(tmp_path), out)) == [
+        ("h/s", "a.iso", True), ("h/s", "b.iso", True)]
+    spark.createDataFrame([listing(3, head + "s:iso/b.iso iso\ns:iso/c.iso iso\n")],
+                          SCHEMAS["captures"]).write.mode("append").parquet(path)
+    assert rows(streams.stream_image_library(spark, str(tmp_path), out)) == [
+        ("h/s", "a.iso", False), ("h/s", "b.iso", True), ("h/s", "c.iso", True)]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark, tables):
+    def read():
+        return [rows(job(spark, tables).selectExpr(*columns)) for job, columns in (
+            (inventory.list_snapshots, ["name", "CAST(taken_at AS long)"]),
+            (inventory.backup_retention, ["name", "CAST(taken_at AS long)"]),
+            (events.distinct_sources_daily_approx, ["gateway", "CAST(day AS string)", "sources"]),
+            (events.auth_failures_hourly_batch, ["gateway", "CAST(hour_start AS long)"]))]
+    utc = read()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert read() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
