@@ -11,6 +11,7 @@ those bits find candidates, which are verified on the whole fingerprint.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,10 @@ BLOCK = 64              # sampled steps per block
 PERIOD = 1 << 12        # steps after which the random bits repeat, each time shifted
 CHARACTERS_AT_ONCE = 4_000_000
 NEAR = 0.8              # likeness from which two texts count as near
+BANDS, BAND_BITS = 40, 20       # bands of each fingerprint, and bits in each
+BAND_ROWS = 100_000     # fingerprints from which a band is split over tasks
+SAMPLED = 64            # one fingerprint in so many is counted to find such bands
+PAIRS_AT_ONCE = 1 << 16
 
 
 class Walk:
@@ -214,39 +219,202 @@ def _edge(row: tuple, kind: str) -> pa.RecordBatch:
     return _batch([[row[0]], *[[None]] * 6, [kind], [row[1]]])
 
 
+class Bands:
+    """Which bits of a fingerprint make up its bands, and how alike fingerprints in one are.
+
+    Band b holds BAND_BITS sampled bits from the first 2 ** (b / (2 * BANDS)) steps, as evenly
+    spread over these steps as the fingerprint is when it is weighed. A text is in the BANDS
+    bands that reach over 71 to 100 % of its walk, so texts of similar length share most.
+    """
+
+    def __init__(self):
+        self.sampled = Walk().sampled
+        self.places: dict[int, list[tuple[int, int]]] = {}
+
+    def _places(self, band: int) -> list[tuple[int, int]]:
+        if band not in self.places:
+            rng, reach = np.random.default_rng([SEED, band]), 2 ** (band / (2 * BANDS))
+            found: list[tuple[int, int]] = []
+            while len(found) < BAND_BITS:
+                step = rng.random() * reach
+                block = max(0, int(step).bit_length() - 6)
+                inside = int(np.searchsorted(self.sampled[block], reach))
+                if inside and (place := (block, int(rng.integers(inside)))) not in found:
+                    found.append(place)
+            self.places[band] = found
+        return self.places[band]
+
+    def of(self, ends: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and bands of all rows, the band's number and bits in one integer."""
+        last = np.floor(2 * BANDS * np.log2(np.maximum(ends, BLOCK)) + 1e-9).astype(np.int64)
+        rows, keys = [], []
+        for band in range(int(last.min()) - BANDS + 1, int(last.max()) + 1):
+            here = np.flatnonzero((last >= band) & (last < band + BANDS))
+            if len(here):
+                key = np.full(len(here), band, np.int64)
+                for block, bit in self._places(band):
+                    key = key << 1 | (words[here, block] >> np.uint64(bit) & np.uint64(1)
+                                      ).astype(np.int64)
+                rows.append(here)
+                keys.append(key)
+        return np.concatenate(rows), np.concatenate(keys)
+
+    def first_alike(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                    words: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+        """Rows, the first row of the same band that is alike, and the likeness.
+
+        Rows are ordered by band and id, and ``starts`` has the first row of each one's band.
+        """
+        first = np.array([0, *(1 << (k + 5) for k in range(1, words.shape[1]))])
+        steps = np.clip(np.minimum(np.maximum(ends, 1)[:, None], np.maximum(2 * first, BLOCK))
+                        - first, 0, None)
+        valid = np.stack([np.searchsorted(self.sampled[k], first[k] + steps[:, k])
+                          for k in range(len(first))], axis=1) * (steps > 0)
+        mask = np.where(valid > 0, ~np.uint64(0) >> (64 - np.maximum(valid, 1)).astype(np.uint64),
+                        np.uint64(0))
+        each, total = steps / np.maximum(valid, 1), np.maximum(steps.sum(axis=1), 1)
+        open_rows, at = np.flatnonzero(starts < np.arange(len(ids))), 0
+        done = np.zeros(len(ids), bool)
+        found: list[tuple[np.ndarray, ...]] = []
+        while len(open_rows):
+            width = max(1, PAIRS_AT_ONCE // len(open_rows))
+            width = min(width, int((open_rows - starts[open_rows]).max()) - at)
+            for some in np.array_split(open_rows, -(-len(open_rows) // PAIRS_AT_ONCE)):
+                row, other = np.broadcast_arrays(
+                    some[:, None], starts[some][:, None] + np.arange(at, at + width))
+                other = np.minimum(other, row)
+                longer = np.where(ends[row] >= ends[other], row, other)
+                shorter = row + other - longer
+                differ = np.bitwise_count((words[row] ^ words[other]) & mask[longer])
+                both = (valid[longer] > 0) & (steps[shorter] > 0)
+                agreed = (both * (steps[longer] - 2 * differ * each[longer])).sum(axis=2)
+                alike = np.clip(agreed / total[longer], 0, 1 - 1e-9)
+                hits = (alike >= least) & (ids[other] < ids[row])
+                hit, where = np.flatnonzero(hits.any(axis=1)), hits.argmax(axis=1)
+                found.append((some[hit], other[hit, where[hit]], alike[hit, where[hit]]))
+                done[some[hit]] = True
+            at += width
+            open_rows = open_rows[~done[open_rows] & (starts[open_rows] + at < open_rows)]
+        return tuple(np.concatenate(x) for x in zip(*found)) if found else (
+            np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+
+def _matrix(packed: pa.Array) -> np.ndarray:
+    """The blocks of packed fingerprints, one row each, filled up with zeros."""
+    rows = packed.to_pylist()
+    sizes = np.array([len(r) // 8 for r in rows])
+    out = np.zeros((len(rows), int(sizes.max())), np.uint64)
+    out[np.arange(out.shape[1]) < sizes[:, None]] = np.frombuffer(b"".join(rows), ">u8")
+    return out
+
+
+def _spread(prints: DataFrame, large: dict[int, int]) -> DataFrame:
+    """A row per band of each of ``prints`` (doc_id, fingerprint).
+
+    The rows of a large band are dealt into as many parts as ``large`` says, and go to every
+    pair of parts that holds theirs, so that any two of them still meet.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands, split = Bands(), np.array(sorted(large), np.int64)
+        for whole in batches:
+            for batch in (whole.slice(i, 2000) for i in range(0, whole.num_rows, 2000)):
+                parsed = [p.split(":") for p in batch.column(1).to_pylist()]
+                ends = np.array([int(p[0], 16) for p in parsed])
+                packed = pa.array([bytes.fromhex(p[1]) for p in parsed], pa.binary())
+                rows, keys = bands.of(ends, _matrix(packed))
+                pairs = np.zeros(len(rows), np.int64)
+                extra = []
+                for i in np.flatnonzero(np.isin(keys, split)):
+                    parts = large[int(keys[i])]
+                    own = zlib.crc32(packed[int(rows[i])].as_py()) % parts
+                    extra += [(rows[i], keys[i], min(own, p) * parts + max(own, p))
+                              for p in range(parts)]
+                if extra:
+                    kept = ~np.isin(keys, split)
+                    more = np.array(extra, np.int64).T
+                    rows, keys, pairs = (np.concatenate([a[kept], b]) for a, b in
+                                         zip((rows, keys, pairs), more))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(pairs), batch.column(0).take(pa.array(rows)),
+                     pa.array(ends[rows]), packed.take(pa.array(rows))],
+                    names=["band", "pair", "doc_id", "ends", "words"])
+
+    return prints.mapInArrow(run, "band long, pair long, doc_id long, ends long, words binary")
+
+
 def find_near_texts(prints: DataFrame, least: float = NEAR) -> DataFrame:
     """doc_id, near_id and likeness from ``prints`` (doc_id, fingerprint).
 
-    Fingerprints that share 16 sampled bits at the same place in one of their last three blocks
-    are in one band. Each is compared with the smallest doc_id of its bands, never with the
-    whole band, and near_id is the smallest one at least ``least`` alike. Documents without
-    such a twin, or without a doc_id, give no row.
+    near_id is the smallest doc_id below the own one whose fingerprint is at least ``least``
+    alike. Equal fingerprints are grouped first. Different ones are compared on the whole
+    fingerprint with all others in their bands; two that are just 0.8 alike share none with a
+    probability of about 0.6 %, and more similar ones far more rarely. Documents without such
+    a twin, or without a doc_id, give no row.
     """
-    blocks = (F.length(F.substring_index("fingerprint", ":", -1)) / 16).cast("int")
-    bits = F.substring_index("fingerprint", ":", -1)
-    bands = F.flatten(F.transform(
-        F.sequence(F.greatest(blocks - 3, F.lit(0)), blocks - 1),
-        lambda k: F.transform(F.sequence(F.lit(0), F.lit(3)), lambda b: F.concat_ws(
-            ":", k, b, F.substr(bits, k * 16 + b * 4 + 1, F.lit(4))))))
-    known = prints.select("doc_id", "fingerprint").filter("doc_id IS NOT NULL")
-    placed = known.select("doc_id", F.explode(bands).alias("band"))
-    first = placed.groupBy("band").agg(F.min("doc_id").alias("near_id"))
-    candidates = (placed.join(first, "band").filter("near_id < doc_id")
-                  .select("doc_id", "near_id").distinct())
-    both = candidates.join(known, "doc_id").join(
-        known.select(F.col("doc_id").alias("near_id"), F.col("fingerprint").alias("other")),
-        "near_id").select("doc_id", "near_id", "fingerprint", "other")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk = Walk()
-        for batch in batches:
-            alike = [likeness(a, b, walk) for a, b in zip(batch.column(2).to_pylist(),
-                                                          batch.column(3).to_pylist())]
+    spark = prints.sparkSession
+    known = prints.select(F.col("doc_id").cast("long"), "fingerprint").filter("doc_id IS NOT NULL")
+    folder = work_dir(spark, "near-texts")
+    known.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")).select(
+        "doc_id", "fingerprint", "copies").write.parquet(f"{folder}/distinct")
+    groups = spark.read.parquet(f"{folder}/distinct")
+    distinct = groups.select("doc_id", "fingerprint")
+
+    # A sample tells which bands are large. It only decides how the work is dealt out.
+    sample = distinct.filter(F.pmod(F.xxhash64("fingerprint"), F.lit(SAMPLED)) == 0)
+    large = {r["band"]: -(-r["count"] * SAMPLED // BAND_ROWS) for r in
+             _spread(sample, {}).groupBy("band").count()
+             .filter(F.col("count") * SAMPLED > BAND_ROWS).collect()}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands, held = Bands(), []
+        for batch in _with_end(b for b in batches if b.num_rows):
+            if batch is not None:
+                held.append(batch)
+                if _cell(held[0], 0) == _cell(batch, batch.num_rows - 1):
+                    continue        # one band so far
+            if not held:
+                continue
+            table = pa.Table.from_batches(held).combine_chunks()
+            cells = np.stack([table.column(i).to_numpy() for i in (0, 1)])
+            new = np.concatenate([[True], (cells[:, 1:] != cells[:, :-1]).any(axis=0)])
+            upto = len(new) if batch is None else int(np.flatnonzero(new)[-1])
+            held = table.slice(upto).to_batches()
+            new = new[:upto]
+            alone = new & np.concatenate([new[1:], [True]])
+            if alone.all():
+                continue
+            table = table.slice(0, upto).filter(pa.array(~alone)).combine_chunks()
+            new = new[~alone]
+            starts = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            ids = table.column(2).to_numpy()
+            row, other, alike = bands.first_alike(
+                ids, starts, table.column(3).to_numpy(), _matrix(table.column(4)), least)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(alike, pa.float64())],
-                names=["doc_id", "near_id", "likeness"])
-
-    return (both.mapInArrow(verify, "doc_id long, near_id long, likeness double")
-            .filter(F.col("likeness") >= least).groupBy("doc_id")
+                [pa.array(ids[row]), pa.array(ids[other]), pa.array(alike)],
+                names=["first", "near_id", "likeness"])
+
+    near = (_spread(distinct, large).repartition("band", "pair")
+            .sortWithinPartitions("band", "pair", "doc_id")
+            .mapInArrow(search, "first long, near_id long, likeness double")
+            .groupBy("first").agg(F.min("near_id").alias("near_id"),
+                                  F.min_by("likeness", "near_id").alias("likeness")))
+    (groups.withColumnRenamed("doc_id", "first").join(near, "first", "left")
+     .filter("near_id IS NOT NULL OR copies > 1").drop("copies").write.parquet(f"{folder}/near"))
+    found = known.join(spark.read.parquet(f"{folder}/near"), "fingerprint")
+    copy = F.col("near_id").isNull() & (F.col("first") < F.col("doc_id"))
+    return (found.select("doc_id", F.when(copy, F.col("first")).otherwise(F.col("near_id"))
+                         .alias("near_id"), F.when(copy, 1.0).otherwise(F.col("likeness"))
+                         .alias("likeness"))
+            .filter("near_id IS NOT NULL").groupBy("doc_id")
             .agg(F.min("near_id").alias("near_id"),
                  F.min_by("likeness", "near_id").alias("likeness")))
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
+def _cell(batch: pa.RecordBatch, row: int) -> tuple:
+    return batch.column(0)[row].as_py(), batch.column(1)[row].as_py()

@@ -257,12 +257,39 @@ def test_near_texts_are_found_through_bands(spark):
     assert got == {**{40 + i: i for i in range(20)}, 60: 30, 62: 61}
 
 
+@pytest.mark.parametrize("band_rows", [None, 8])
+def test_near_texts_equal_brute_force(spark, monkeypatch, band_rows):
+    if band_rows:
+        monkeypatch.setattr(fingerprints, "SAMPLED", 1)
+        monkeypatch.setattr(fingerprints, "BAND_ROWS", band_rows)
+    rng = random.Random(12)
+    texts = []
+    for _ in range(12):         # each text is near the ones before it, but not near the first
+        text = "".join(rng.choices("abcdefgh ", k=rng.randint(500, 3000)))
+        for _ in range(12):
+            at = rng.randrange(len(text) - 30)
+            text = text[:at] + "".join(rng.choices("abcdefgh ", k=25)) + text[at + 30:]
+            texts.append(text)
+    texts += texts[::7]
+    walk = fingerprints.Walk()
+    own = walk.run(texts)
+    expected = {}
+    for i, a in enumerate(own):
+        alike = [(j, fingerprints.likeness(a, b, walk)) for j, b in enumerate(own[:i])]
+        expected |= {i: near for near in [next((x for x in alike if x[1] >= 0.8), None)] if near}
+    prints = spark.createDataFrame(list(enumerate(own)), "doc_id long, fingerprint string")
+    got = by_id(fingerprints.find_near_texts(prints))
+    assert {i: r["near_id"] for i, r in got.items()} == {i: n for i, (n, _) in expected.items()}
+    assert all(r["likeness"] == pytest.approx(expected[i][1]) for i, r in got.items())
+
+
 def test_empty_tables(spark):
     empty = documents(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_text(empty, benchmark).count() == 0
     assert similarity.link_similar_documents(empty).count() == 0
-    assert fingerprints.fingerprint_with_neighbours(empty).count() == 0
+    prints = fingerprints.fingerprint_with_neighbours(empty)
+    assert prints.count() == 0 and fingerprints.find_near_texts(prints).count() == 0
     folder = tempfile.mkdtemp(prefix="token-files-")
     write_token_files(empty, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2,
                       folder)
