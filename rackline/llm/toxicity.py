@@ -1,15 +1,15 @@
 """Score texts for toxicity by how well two zstandard dictionaries compress them.
 
-One dictionary is trained on ordinary text. The other is trained on toxic text, with the words
-that ordinary text explains left out, and stands on top of the first. A window of text that the
-toxic dictionary makes shorter than the ordinary one holds toxic wording. The gains of all
-windows of a text are turned into a probability by a logistic curve fitted on held-back labels.
+One dictionary is trained on ordinary text. The other is trained on the words that toxic texts hold
+clearly more often than ordinary ones, and stands on top of the first. A window of text that the
+toxic dictionary makes shorter than the ordinary one holds toxic wording. The gains of all windows
+of a text are turned into a probability by a logistic curve fitted on held-back labels.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +23,8 @@ from rackline.llm.texts import per_text
 LEARN_TOXIC, LEARN_ORDINARY = 3000, 9000
 #: Bytes of text compressed at a time, and bytes of each dictionary.
 WINDOW, ORDINARY_BYTES, TOXIC_BYTES = 128, 8192, 2048
-#: A word is typical of toxic text if it follows this many different words there, as a share
-#: of the toxic documents. Words of texts that are merely copied keep the same neighbours.
-TYPICAL_SHARE = 0.01
+#: A word is typical of toxic text if toxic texts hold it this many times as often as ordinary ones.
+TYPICAL_RATIO = 4
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -80,15 +79,23 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     fit = [(t, y) for i, (t, y) in enumerate(zip(texts, toxic)) if i % 4 == 0]
     plain = [t for t, y in learn if not y]
     foul = list(dict.fromkeys(t for t, y in learn if y))
-    explained = {w for t in plain for w in _WORD.findall(t.lower())}
+    ordinary_texts = Counter(w for t in plain for w in set(_WORD.findall(t.lower())))
+    # Words of texts that are merely copied keep the same neighbours, so these are counted.
     before: dict[str, set[str]] = defaultdict(set)
     texts_words = [_WORD.findall(t.lower()) for t in foul]
+    toxic_texts = Counter(w for words in texts_words for w in set(words))
     for words in texts_words:
         for previous, word in zip(["", *words], words):
-            if len(word) > 3 and word not in explained:
+            if len(word) > 3:
                 before[word].add(previous)
-    typical = {w for w, others in before.items()
-               if len(others) >= max(2, TYPICAL_SHARE * len(foul))}
+    typical = set()
+    for word, others in before.items():
+        held = min(toxic_texts[word], len(others))
+        chance = len(foul) * (ordinary_texts[word] + 1) / (len(plain) + 1)
+        # The last bound leaves less than one word in the whole vocabulary to chance.
+        if held >= TYPICAL_RATIO * chance and (
+                held * np.log(held / chance) - held + chance > np.log(len(before))):
+            typical.add(word)
     samples = [" ".join(w for w in dict.fromkeys(words) if w in typical).encode()
                for words in texts_words]
     ordinary = _train_dictionary(ORDINARY_BYTES, [w for t in plain[:2000]

@@ -199,6 +199,15 @@ def test_toxic_wording_is_told_apart_on_unseen_texts(spark):
     assert np.mean(right) > 0.95 and got[300]["score"] < 0.3
 
 
+def test_toxic_words_quoted_in_ordinary_texts_still_count(spark):
+    rows = _labelled(random.Random(1), 900)
+    learn = [*rows[:600], *[(rows[3 * i][0], 0) for i in range(200, 210)]]    # wrongly labelled
+    model = toxicity.fit_toxicity([t for t, _ in learn], [y for _, y in learn])
+    got = by_id(toxicity.score_toxicity(documents(spark, [t for t, _ in rows[660:]]), model))
+    right = [(got[i]["score"] >= 0.3) == bool(y) for i, (_, y) in enumerate(rows[660:])]
+    assert np.mean(right) > 0.95
+
+
 def test_grades_are_ordered_on_unseen_texts(spark):
     rng = random.Random(4)
     marks = ["", "*", "*#"]
