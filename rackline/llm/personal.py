@@ -1,12 +1,12 @@
 """Find personal data in texts: fixed patterns, made consistent by a skip-chain random field.
 
-Patterns find e-mail and IP addresses, card and phone numbers. Looser patterns find other
-mentions that may stand for the same thing, such as a phone number repeated without its
-prefix. All mentions of a document form a random field: each has a label, neighbours in the
-text are linked in a chain, and mentions of the same core (the last digits of a number, the
-name of a mailbox) are linked however far apart they stand. Messages passed along both kinds of
-links carry a pattern's certainty to the mentions that no pattern matches by itself. What the
-patterns find always stays.
+Patterns find e-mail and IP addresses, card and phone numbers. Looser patterns find other mentions
+that may stand for the same thing, such as a phone number repeated without its prefix. All mentions
+of a document form a random field: each has a label, neighbours in the text are linked in a chain,
+and mentions of the same core (the last digits of a number, the name of a mailbox) are linked
+however far apart they stand: each to the one before it, and to the nearest one that a pattern
+finds. Messages passed along all links until they settle carry a pattern's certainty to the
+mentions that no pattern matches by itself. What the patterns find always stays.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ KINDS = ("email", "ip", "card", "phone")
 LEARN_DOCUMENTS = 2000
 #: Two mentions this close, in characters, are neighbours in the chain.
 CHAIN_REACH = 80
-ROUNDS = 8
+SETTLED = 1e-4          # change of a message, in log odds, that no longer counts
 CERTAIN = 8.0           # log odds of a label that a pattern gives
 
 _MAILBOX = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -112,7 +112,10 @@ def _loose_mentions(text: str, known: list[Mention]) -> list[Mention]:
 
 
 def _links(mentions: list[Mention]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Chain links between neighbours, and skip links to the previous mention of each core."""
+    """Chain links between neighbours, and skip links between mentions of the same core.
+
+    These lead to the previous mention and, from a loose one, to the nearest pattern's.
+    """
     chain = [(i, i + 1) for i in range(len(mentions) - 1)
              if mentions[i + 1].start - mentions[i].end <= CHAIN_REACH]
     skip, last = [], {}
@@ -121,6 +124,20 @@ def _links(mentions: list[Mention]) -> tuple[list[tuple[int, int]], list[tuple[i
             if mention.core in last:
                 skip.append((last[mention.core], i))
             last[mention.core] = i
+    nearest: dict[int, tuple[int, int]] = {}       # loose mention: distance and pattern's mention
+    for order in (range(len(mentions)), range(len(mentions) - 1, -1, -1)):
+        certain: dict[str, int] = {}
+        for i in order:
+            mention = mentions[i]
+            if mention.core and mention.kind >= 0:
+                certain[mention.core] = i
+            elif mention.core in certain:
+                twin = certain[mention.core]
+                found = (abs(mentions[twin].start - mention.start), twin)
+                nearest[i] = min(nearest.get(i, found), found)
+    linked = set(skip)
+    skip += [link for i, (_, twin) in nearest.items()
+             if (link := (min(i, twin), max(i, twin))) not in linked]
     return chain, skip
 
 
@@ -160,13 +177,19 @@ def _consistent_labels(mentions: list[Mention], field: FieldStrengths) -> np.nda
     pull = np.exp(np.concatenate([weight, weight])[:, None, None] * same)
     messages = np.zeros((len(source), states))
     back = np.concatenate([np.arange(len(ends)) + len(ends), np.arange(len(ends))])
-    for _ in range(ROUNDS):
+    change, rounds = np.inf, 0
+    while change > SETTLED:
         belief = own.copy()
         np.add.at(belief, target, messages)
         sent = belief[source] - messages[back]
         sent = np.exp(sent - sent.max(axis=1, keepdims=True))
-        messages = np.log(np.einsum("es,est->et", sent, pull))
-        messages -= messages.max(axis=1, keepdims=True)
+        made = np.log(np.einsum("es,est->et", sent, pull))
+        made -= made.max(axis=1, keepdims=True)
+        # Once word could have gone round all mentions, ever smaller steps end any swinging.
+        rounds += 1
+        step = (made - messages) * min(1.0, len(mentions) / rounds)
+        messages = messages + step
+        change = np.abs(step).max(initial=0.0)
     belief = own.copy()
     np.add.at(belief, target, messages)
     return belief.argmax(axis=1)

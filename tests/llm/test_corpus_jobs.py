@@ -178,6 +178,14 @@ def test_repeated_mentions_get_the_label_of_their_twin(spark):
     assert got[0]["spans"] == [] and got[1]["redacted"] is None
 
 
+@pytest.mark.parametrize("between", [" or ", " and so on" * 20])
+def test_every_repeat_gets_the_label_of_its_twin(between):
+    field = personal.fit_strengths([])
+    text = between.join(["+1 (724) 555-7058", *["724 555-7058"] * 300])
+    found = personal.personal_mentions(text, field)
+    assert [(k, b) for k, _, _, b in found] == [("phone", True), *[("phone", False)] * 300]
+
+
 def _labelled(rng, n):
     plain = ["".join(rng.choices("aeioulmnrst", k=rng.randint(2, 8))) for _ in range(400)]
     rows = []
