@@ -2,7 +2,8 @@
 
 Every speaker takes the assistant's place once: their turns are rendered as the assistant's,
 all others as named users, and the mask marks the characters to learn, which are the
-speaker's own words. System turns stay instructions in every rotation.
+speaker's own words. System turns stay instructions in every rotation, and a long dialogue's
+later parts repeat those given before.
 """
 
 from __future__ import annotations
@@ -15,25 +16,34 @@ TURNS_PER_PART = 256
 
 
 def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """One row per dialogue part and speaker in it, from turns (conv_id, turn, role, text).
+    """One row per part and speaker of a dialogue, from turns (conv_id, turn, role, text).
 
     Returns conv_id, part, speaker, text, mask (start and end of each stretch to learn, in
-    characters of the text) and n_turns. Turns are ordered by number, then speaker, then text;
+    characters of the text) and n_turns, the number of turns in the text. The text of a later part
+    starts with the system turns of all earlier ones, and a speaker who is silent in a part has
+    nothing to learn there. Turns are ordered by number, then speaker, then text;
     exactly repeated turns count once. A NULL speaker is called "unknown", a NULL text is
-    empty, and turns without a number come first. A part in which only the system speaks
+    empty, and turns without a number come first. A dialogue in which only the system speaks
     gives no row.
     """
     message = F.struct(
         F.col("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"))
+    placed = turns.select("conv_id", message.alias("message"), F.coalesce(
+        F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long").alias("part"))
+    speaker = F.col("message.speaker")
+    dialogues = placed.groupBy(F.col("conv_id").alias("dialogue")).agg(
+        F.array_sort(F.collect_set(F.when(speaker != "system", speaker))).alias("speakers"),
+        F.sort_array(F.collect_set(F.when(speaker == "system", F.struct("part", "message"))))
+        .alias("instructions"))
     parts = (
-        turns.select("conv_id", message.alias("message"), F.coalesce(
-            F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long").alias("part"))
-        .groupBy("conv_id", "part")
+        placed.groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set("message")).alias("messages"))
+        .join(dialogues, F.col("conv_id").eqNullSafe(F.col("dialogue")))
+        .withColumn("messages", F.concat(
+            F.transform(F.filter("instructions", lambda i: i["part"] < F.col("part")),
+                        lambda i: i["message"]), "messages"))
     )
-    speakers = F.array_sort(F.array_distinct(F.filter(
-        F.transform("messages", lambda m: m["speaker"]), lambda s: s != "system")))
 
     def header(speaker):
         return (F.when(speaker == F.col("speaker"), F.lit("<|assistant|>\n"))
@@ -41,7 +51,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
                 .otherwise(F.concat(F.lit("<|user|> "), speaker, F.lit("\n"))))
 
     rendered = (
-        parts.withColumn("speaker", F.explode(speakers))
+        parts.withColumn("speaker", F.explode("speakers"))
         .withColumn("pieces", F.transform("messages", lambda m: F.struct(
             header(m["speaker"]).alias("header"), m["text"].alias("text"),
             (m["speaker"] == F.col("speaker")).alias("learn"))))

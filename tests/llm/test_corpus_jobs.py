@@ -101,7 +101,24 @@ def test_each_speaker_takes_the_assistants_place_once(spark):
     assert [got["bob"]["text"][m["start"]:m["end"]] for m in got["bob"]["mask"]] == ["Hello"]
     parts = rotate_perspectives(turns, turns_per_part=2)
     assert {(r["part"], r["speaker"]) for r in parts.collect()} == {
-        (0, "ann"), (1, "bob"), (1, "unknown")}
+        (part, speaker) for part in (0, 1) for speaker in ("ann", "bob", "unknown")}
+
+
+def test_later_parts_keep_the_instruction_and_all_speakers(spark):
+    turns = spark.createDataFrame(
+        [(c, *t) for c in (None, 1) for t in (
+            (0, "system", "Be kind."), (1, "ann", "Hi"), (2, "bob", "Hello"), (3, "bob", "Well"),
+            (4, "system", "Be brief."), (5, "bob", "Bye"))],
+        "conv_id long, turn int, role string, text string")
+    got = {(r["conv_id"], r["part"], r["speaker"]): r
+           for r in rotate_perspectives(turns, turns_per_part=2).collect()}
+    assert set(got) == {(c, p, s) for c in (None, 1) for p in range(3) for s in ("ann", "bob")}
+    assert got[1, 1, "ann"]["text"] == (
+        "<|system|>\nBe kind.\n<|user|> bob\nHello\n<|user|> bob\nWell\n")
+    assert got[1, 1, "ann"]["mask"] == [] and got[1, 1, "ann"]["n_turns"] == 3
+    last = got[1, 2, "bob"]
+    assert last["text"] == ("<|system|>\nBe kind.\n<|system|>\nBe brief.\n<|assistant|>\nBye\n")
+    assert [last["text"][m["start"]:m["end"]] for m in last["mask"]] == ["Bye"]
 
 
 def test_near_copies_equal_brute_force(spark):
