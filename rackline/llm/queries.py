@@ -19,8 +19,10 @@ from rackline.llm.decontamination import find_benchmark_text
 from rackline.llm.dialogues import rotate_perspectives
 from rackline.llm.fingerprints import find_near_texts, fingerprint_with_neighbours
 from rackline.llm.licenses import scan_licenses
+from rackline.llm.packing import pack_documents
 from rackline.llm.personal import KINDS, find_personal_data, learn_strengths
 from rackline.llm.quality import grade_documents, learn_grades
+from rackline.llm.search import search_documents
 from rackline.llm.similarity import link_similar_documents
 from rackline.llm.texts import read_table
 from rackline.llm.token_files import read_token_files, write_token_files
@@ -31,6 +33,8 @@ from rackline.session import work_dir
 TOXIC_FROM = 0.3
 #: Ends each document in the token files.
 END_ID = 2
+#: Ends each document in packed sequences.
+SEPARATOR_ID = 0
 
 
 def tokenizer_file(name: str) -> str:
@@ -124,6 +128,19 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_with_digests(read_table(spark, tables_dir, "documents"))
 
 
+def lexical_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return search_documents(read_table(spark, tables_dir, "documents"),
+                            read_table(spark, tables_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 token ids, with a checksum per piece."""
+    return pack_documents(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+        SEPARATOR_ID, digest=lambda ids: (zlib.crc32(ids),), fields="ids_crc32 long")
+
+
 def encode_with_digests(docs: DataFrame) -> DataFrame:
     """Number of ids and digests of the ids and of the decoded text."""
     def digest(ids: bytes, decoded: bytes) -> tuple:
