@@ -11,6 +11,7 @@ those bits find candidates, which are verified on the whole fingerprint.
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -23,10 +24,11 @@ from rackline.session import work_dir
 
 SEED = 20_260_105
 BLOCK = 64              # sampled steps per block
-PERIOD = 1 << 12        # steps after which the random bits repeat, each time shifted
+PERIOD = 1 << 12        # steps after which the random bits repeat
 CHARACTERS_AT_ONCE = 4_000_000
 NEAR = 0.8              # likeness from which two texts count as near
-BANDS, BAND_BITS = 40, 20       # bands of each fingerprint, and bits in each
+BAND_BITS = 20          # bits in a band at least; more when there are many texts
+MISSED = 0.006          # how likely two texts that are just near may share no band
 BAND_ROWS = 100_000     # fingerprints from which a band is split over tasks
 SAMPLED = 64            # one fingerprint in so many is counted to find such bands
 PAIRS_AT_ONCE = 1 << 16
@@ -219,23 +221,35 @@ def _edge(row: tuple, kind: str) -> pa.RecordBatch:
     return _batch([[row[0]], *[[None]] * 6, [kind], [row[1]]])
 
 
+def band_shape(texts: int) -> tuple[int, int]:
+    """How many bands a fingerprint gets, and how many bits each band has.
+
+    The bits grow with the number of texts, so that unrelated texts seldom meet in a corpus of
+    any size. More bits make near texts differ more often, which more bands make up for.
+    """
+    bits = max(BAND_BITS, texts.bit_length() + 4)
+    equal = ((1 + NEAR) / 2) ** bits
+    return math.ceil(math.log(MISSED) / math.log(1 - equal)), bits
+
+
 class Bands:
     """Which bits of a fingerprint make up its bands, and how alike fingerprints in one are.
 
-    Band b holds BAND_BITS sampled bits from the first 2 ** (b / (2 * BANDS)) steps, as evenly
-    spread over these steps as the fingerprint is when it is weighed. A text is in the BANDS
+    Band b holds ``bits`` sampled bits from the first 2 ** (b / (2 * number)) steps, as evenly
+    spread over these steps as the fingerprint is when it is weighed. A text is in the ``number``
     bands that reach over 71 to 100 % of its walk, so texts of similar length share most.
     """
 
-    def __init__(self):
+    def __init__(self, number: int, bits: int):
+        self.number, self.bits = number, bits
         self.sampled = Walk().sampled
         self.places: dict[int, list[tuple[int, int]]] = {}
 
     def _places(self, band: int) -> list[tuple[int, int]]:
         if band not in self.places:
-            rng, reach = np.random.default_rng([SEED, band]), 2 ** (band / (2 * BANDS))
+            rng, reach = np.random.default_rng([SEED, band]), 2 ** (band / (2 * self.number))
             found: list[tuple[int, int]] = []
-            while len(found) < BAND_BITS:
+            while len(found) < self.bits:
                 step = rng.random() * reach
                 block = max(0, int(step).bit_length() - 6)
                 inside = int(np.searchsorted(self.sampled[block], reach))
@@ -246,10 +260,10 @@ class Bands:
 
     def of(self, ends: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and bands of all rows, the band's number and bits in one integer."""
-        last = np.floor(2 * BANDS * np.log2(np.maximum(ends, BLOCK)) + 1e-9).astype(np.int64)
+        last = np.floor(2 * self.number * np.log2(np.maximum(ends, BLOCK)) + 1e-9).astype(np.int64)
         rows, keys = [], []
-        for band in range(int(last.min()) - BANDS + 1, int(last.max()) + 1):
-            here = np.flatnonzero((last >= band) & (last < band + BANDS))
+        for band in range(int(last.min()) - self.number + 1, int(last.max()) + 1):
+            here = np.flatnonzero((last >= band) & (last < band + self.number))
             if len(here):
                 key = np.full(len(here), band, np.int64)
                 for block, bit in self._places(band):
@@ -308,14 +322,14 @@ def _matrix(packed: pa.Array) -> np.ndarray:
     return out
 
 
-def _spread(prints: DataFrame, large: dict[int, int]) -> DataFrame:
-    """A row per band of each of ``prints`` (doc_id, fingerprint).
+def _spread(prints: DataFrame, shape: tuple[int, int], large: dict[int, int]) -> DataFrame:
+    """The bands (band, pair, doc_id) of each of ``prints`` (doc_id, fingerprint).
 
     The rows of a large band are dealt into as many parts as ``large`` says, and go to every
     pair of parts that holds theirs, so that any two of them still meet.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands, split = Bands(), np.array(sorted(large), np.int64)
+        bands, split = Bands(*shape), np.array(sorted(large), np.int64)
         for whole in batches:
             for batch in (whole.slice(i, 2000) for i in range(0, whole.num_rows, 2000)):
                 parsed = [p.split(":") for p in batch.column(1).to_pylist()]
@@ -335,11 +349,32 @@ def _spread(prints: DataFrame, large: dict[int, int]) -> DataFrame:
                     rows, keys, pairs = (np.concatenate([a[kept], b]) for a, b in
                                          zip((rows, keys, pairs), more))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(pairs), batch.column(0).take(pa.array(rows)),
-                     pa.array(ends[rows]), packed.take(pa.array(rows))],
-                    names=["band", "pair", "doc_id", "ends", "words"])
+                    [pa.array(keys), pa.array(pairs), batch.column(0).take(pa.array(rows))],
+                    names=["band", "pair", "doc_id"])
+
+    return prints.mapInArrow(run, "band long, pair long, doc_id long")
+
+
+def _shared(bands: DataFrame) -> DataFrame:
+    """The rows of ``bands`` (band, pair, doc_id) that don't stand alone in their band."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, met = None, False     # the last row so far, and whether its band had another
+        for batch in _with_end(b for b in batches if b.num_rows):
+            rows = [] if held is None else [held]
+            table = pa.Table.from_batches(rows + ([] if batch is None else [batch]), schema)
+            if not table.num_rows:
+                continue
+            cells = np.stack([table.column(i).to_numpy() for i in (0, 1)])
+            same = (cells[:, 1:] == cells[:, :-1]).all(axis=0)
+            kept = np.concatenate([[met], same]) | np.concatenate([same, [False]])
+            if batch is not None:
+                held, met = batch.slice(batch.num_rows - 1), bool(kept[-1])
+                kept = kept[:-1]
+            yield from table.slice(0, len(kept)).filter(pa.array(kept)).to_batches()
 
-    return prints.mapInArrow(run, "band long, pair long, doc_id long, ends long, words binary")
+    schema = pa.schema([(n, pa.int64()) for n in bands.columns])
+    return (bands.repartition("band", "pair").sortWithinPartitions("band", "pair")
+            .mapInArrow(run, bands.schema))
 
 
 def find_near_texts(prints: DataFrame, least: float = NEAR) -> DataFrame:
@@ -348,7 +383,8 @@ def find_near_texts(prints: DataFrame, least: float = NEAR) -> DataFrame:
     near_id is the smallest doc_id below the own one whose fingerprint is at least ``least``
     alike. Equal fingerprints are grouped first. Different ones are compared on the whole
     fingerprint with all others in their bands; two that are just 0.8 alike share none with a
-    probability of about 0.6 %, and more similar ones far more rarely. Documents without such
+    probability of about 0.6 %, and more similar ones far more rarely. Only texts that share a
+    band with another have their fingerprints sent along. Documents without such
     a twin, or without a doc_id, give no row.
     """
     spark = prints.sparkSession
@@ -361,13 +397,14 @@ def find_near_texts(prints: DataFrame, least: float = NEAR) -> DataFrame:
     distinct = groups.select("doc_id", "fingerprint")
 
     # A sample tells which bands are large. It only decides how the work is dealt out.
+    shape = band_shape(groups.count())
     sample = distinct.filter(F.pmod(F.xxhash64("fingerprint"), F.lit(SAMPLED)) == 0)
     large = {r["band"]: -(-r["count"] * SAMPLED // BAND_ROWS) for r in
-             _spread(sample, {}).groupBy("band").count()
+             _spread(sample, shape, {}).groupBy("band").count()
              .filter(F.col("count") * SAMPLED > BAND_ROWS).collect()}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands, held = Bands(), []
+        bands, held = Bands(*shape), []
         for batch in _with_end(b for b in batches if b.num_rows):
             if batch is not None:
                 held.append(batch)
@@ -394,7 +431,11 @@ def find_near_texts(prints: DataFrame, least: float = NEAR) -> DataFrame:
                 [pa.array(ids[row]), pa.array(ids[other]), pa.array(alike)],
                 names=["first", "near_id", "likeness"])
 
-    near = (_spread(distinct, large).repartition("band", "pair")
+    words = distinct.select(
+        "doc_id", F.conv(F.substring_index("fingerprint", ":", 1), 16, 10).cast("long").alias("ends"),
+        F.unhex(F.substring_index("fingerprint", ":", -1)).alias("words"))
+    near = (_shared(_spread(distinct, shape, large)).join(words, "doc_id")
+            .select("band", "pair", "doc_id", "ends", "words").repartition("band", "pair")
             .sortWithinPartitions("band", "pair", "doc_id")
             .mapInArrow(search, "first long, near_id long, likeness double")
             .groupBy("first").agg(F.min("near_id").alias("near_id"),
