@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -70,14 +72,67 @@ def test_ban_suppresses_counting(spark):
                    (T0 + dt.timedelta(minutes=250), T0 + dt.timedelta(minutes=490))]
 
 
-def test_bursts_equal_brute_force(spark, sf001):
-    df = pq.read_table(f"{sf001}/auth_events.parquet").to_pandas().drop_duplicates("event_id")
+HOUR_US = 3600 * 1_000_000
+
+
+def flag_times(failures):
+    """The rule read out loud for one source: ascending failure times to flag times."""
+    flags, counted, banned_until = [], [], None
+    for t in failures:
+        if banned_until is not None and t < banned_until:
+            continue
+        counted = [c for c in counted if c >= t - HOUR_US] + [t]
+        if len(counted) >= 6:
+            flags.append(t)
+            counted, banned_until = [], t + 4 * HOUR_US
+    return flags
+
+
+def all_flags(events):
+    """Flags of every source in a frame of login events."""
+    df = events.drop_duplicates("event_id")
     df = df[df.failed & ~df.source_ip.str.startswith("127.")]
-    df["us"] = df.ts.astype("datetime64[us, UTC]").astype("int64")
-    expected = set()
-    for (g, s), grp in df.groupby(["gateway", "source_ip"]):
-        for t in A.scan_flags(grp.sort_values(["us", "event_id"]).us.to_numpy()):
-            expected.add((g, s, t))
+    df = df.assign(us=pd.to_datetime(df.ts, utc=True).astype("datetime64[us, UTC]").astype("int64"))
+    df = df.sort_values("us")
+    return {(g, s, t) for (g, s), grp in df.groupby(["gateway", "source_ip"])
+            for t in flag_times(grp.us.tolist())}
+
+
+def test_endless_attacker(spark):
+    """One source that fails every ten seconds for 30 days, beside one that does so at times."""
+    number = 30 * 8640
+    start = 1_767_600_000
+    events = spark.range(number).select(
+        F.col("id").alias("event_id"), F.lit("g").alias("gateway"),
+        F.when(F.col("id") % 59 == 0, "2.2.2.2").otherwise("1.1.1.1").alias("source_ip"),
+        F.timestamp_seconds(F.col("id") * 10 + start).alias("ts"), F.lit(True).alias("failed"))
+    want = {(s, t) for s, rare in (("1.1.1.1", False), ("2.2.2.2", True)) for t in flag_times(
+        [(i * 10 + start) * 1_000_000 for i in range(number) if (i % 59 == 0) == rare])}
+    got = A.auth_bursts(events).select("source_ip", F.unix_micros("flagged_at")).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 300
+    most = (A.possible_flags(A.counted_failures(events))
+            .groupBy(F.floor(F.col("at") / A.BAN_US)).count().agg(F.max("count")).first()[0])
+    assert most <= 4 * 360         # what one task has to put in order
+
+
+def test_flags_at_equal_times_and_long_pauses(spark):
+    rng = random.Random(4)
+    rows_ = []
+    for source in range(40):
+        t = 0
+        for _ in range(rng.randint(1, 120)):
+            t += rng.choice([0, 0, 60, 600, 700, 3600, 14_400, 40_000])
+            rows_.append((len(rows_), "g", f"10.0.0.{source}", T0 + dt.timedelta(seconds=t), None, True))
+    rows_ += [(-1, None, "10.0.0.1", T0, None, True), (-2, "g", None, T0, None, True),
+              (-3, "g", "10.0.0.1", None, None, True)] * 6
+    events = spark.createDataFrame(rows_ + rows_[:50], AUTH_SCHEMA)
+    got = A.auth_bursts(events).select("gateway", "source_ip", F.unix_micros("flagged_at")).collect()
+    want = all_flags(events.dropna(subset=["gateway", "source_ip", "ts"]).toPandas())
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_bursts_equal_brute_force(spark, sf001):
+    expected = all_flags(pq.read_table(f"{sf001}/auth_events.parquet").to_pandas())
     got = A.auth_bursts(Tables(spark, sf001).auth_events).select(
         "gateway", "source_ip", F.unix_micros("flagged_at").alias("us")).collect()
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
@@ -149,26 +204,6 @@ def test_address_pools(spark):
     assert got["192.168.213.77"] == "wireguard"
 
 
-def test_segments_cross_buckets(spark, sf001):
-    """Segments found bucket by bucket equal a key-wide scan of gaps, for buckets far
-    smaller than a segment (so most segments span many buckets)."""
-    df = pq.read_table(f"{sf001}/auth_events.parquet").to_pandas().drop_duplicates("event_id")
-    df = df[df.failed & ~df.source_ip.str.startswith("127.")]
-    df["us"] = df.ts.astype("datetime64[us, UTC]").astype("int64")
-    expected = set()
-    for (g, s), grp in df.groupby(["gateway", "source_ip"]):
-        start, prev = None, None
-        for e, t in grp.sort_values(["us", "event_id"])[["event_id", "us"]].itertuples(index=False):
-            if prev is None or t - prev > A.BAN_US + A.WINDOW_US:
-                start = t
-            prev = t
-            expected.add((e, start))
-    failures = A.counted_failures(Tables(spark, sf001).auth_events).dropDuplicates(["event_id"])
-    for bucket_us in (10 * 60 * 1_000_000, A.SEGMENT_BUCKET_US):
-        got = A._segments(failures, bucket_us).select("event_id", "_segment").collect()
-        assert {tuple(r) for r in got} == expected and len(got) == len(expected)
-
-
 def test_daily_sources_estimate_within_bounds(spark, sf001):
     df = pq.read_table(f"{sf001}/auth_events.parquet").to_pandas().drop_duplicates("event_id")
     df["day"] = df.ts.dt.tz_convert("UTC").dt.date if df.ts.dt.tz is not None else df.ts.dt.date
@@ -223,13 +258,8 @@ def test_active_bans_equal_brute_force(spark, sf001):
     df = pq.read_table(f"{sf001}/auth_events.parquet").to_pandas()
     df["us"] = df.ts.astype("datetime64[us, UTC]").astype("int64")
     as_of = df.groupby("gateway").us.max()
-    f = df.drop_duplicates("event_id")
-    f = f[f.failed & ~f.source_ip.str.startswith("127.")]
-    expected = set()
-    for (g, s), grp in f.groupby(["gateway", "source_ip"]):
-        for t in A.scan_flags(grp.sort_values(["us", "event_id"]).us.to_numpy()):
-            if t <= as_of[g] < t + A.BAN_US:
-                expected.add((g, s, t, int(as_of[g])))
+    expected = {(g, s, t, int(as_of[g])) for g, s, t in all_flags(df)
+                if t <= as_of[g] < t + 4 * HOUR_US}
     got = A.active_bans(Tables(spark, sf001).auth_events).select(
         "gateway", "source_ip", F.unix_micros("flagged_at"), F.unix_micros("as_of")).collect()
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
