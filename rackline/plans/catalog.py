@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from rackline.operators import catalog as C
 from rackline.operators import changes as M
 from rackline.operators import commands as K
+from rackline.operators import queue as Q
 from rackline.operators import slots as O
 from rackline.session import work_dir
 from rackline.sources.tables import CATALOG_TABLES, REQUIRED_COLUMNS, Tables, read_table
+from rackline.sources.versions import CatalogStore
 
 
 def validate_project_names(spark: SparkSession, root: str) -> DataFrame:
@@ -172,6 +174,15 @@ def remove_projects(spark: SparkSession, root: str, out_dir: str | None = None)
                              C.resolve_group_paths(t.conn_groups), out_dir)
 
 
+def work_request_queue(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Work off creations and removals in their order, on a catalog with published versions.
+
+    ``out_dir`` may name a store that earlier runs have left; a new one starts with the tables.
+    """
+    store = CatalogStore(spark, out_dir or work_dir(spark, "catalog-store"), first=root)
+    return Q.work_request_queue(store, Tables(spark, root).project_requests)
+
+
 def retire_projects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Remove requested projects, keeping their servers and VMs in the default project."""
     t = Tables(spark, root)
