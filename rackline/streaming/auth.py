@@ -1,22 +1,20 @@
-"""Login events as a stream: burst flags and hourly counts.
-
-The burst rule is sequential per (gateway, source): a failure counts only
-if the source is not banned at that moment. Rows reach the state function
-unordered, so they are buffered and processed in (ts, event_id) order only
-once the watermark has passed them; rows up to the watermark delay late are
-therefore still used, and a flag is emitted as soon as its failure is
-final. Copies of an event are dropped inside the buffer, or as late rows
-once the original has been processed.
+"""Login events as a stream: burst flags, breach alerts and hourly counts.
+
+The burst rule is sequential per (gateway, source): a failure counts only if the source is not
+banned at that moment. Failures therefore wait in a list until the watermark has passed them, and
+a timer then runs the rule over those that are final, in (ts, event_id) order. New failures are
+only appended to the list. Rows up to the watermark delay late are still used, and a flag is
+emitted as soon as its failure is final. Copies of an event are dropped when the rule runs, or as
+late rows once the original has been processed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from rackline.functions.shipping import ship_by_value
 from rackline.operators.auth import BAN_US, LOOPBACK_PREFIX, THRESHOLD, WINDOW_US
@@ -26,6 +24,10 @@ ship_by_value(__name__)
 
 LATENESS = "6 hours"
 HEARTBEAT_ID = -1
+#: The state store that can append to a list without reading it.
+LIST_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
 def heartbeat_or(cond: F.Column) -> F.Column:
@@ -35,83 +37,59 @@ def heartbeat_or(cond: F.Column) -> F.Column:
     so every filter of a replayed stream must let the heartbeat through.
     """
     return cond | (F.col("event_id") == HEARTBEAT_ID)
-FLAG_SCHEMA = "gateway string, source_ip string, flagged_at timestamp, until timestamp"
-STATE_SCHEMA = ("pend_src array<string>, pend_ts array<long>, pend_id array<long>, "
-                "srcs array<string>, counted array<array<long>>, ban_until array<long>, "
-                "last_ts array<long>")
 
 
-def _to_us(series: pd.Series) -> list[int]:
-    if getattr(series.dtype, "tz", None) is not None:
-        series = series.dt.tz_convert("UTC").dt.tz_localize(None)
-    return series.astype("datetime64[us]").astype("int64").tolist()
-
-
-def _burst_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """State of one gateway's bucket of sources; the rule still runs per source.
-
-    Buffered rows are (source, ts, event_id); each source keeps its counted
-    failure times, ban end and last processed time.
-    """
-    gateway = key[0]
-    if gateway is None:
-        return
-    if state.exists:
-        cols = [list(c or []) for c in state.get]
-    else:
-        cols = [[] for _ in range(7)]
-    pend_src, pend_ts, pend_id, srcs, counted, ban_until, last_ts = cols
-    per_source = {s: [list(c or []), b, t] for s, c, b, t in zip(srcs, counted, ban_until, last_ts)}
-    seen = set(pend_id)
-    if not state.hasTimedOut:
-        for pdf in batches:
-            for src, t, e in zip(pdf["source_ip"].tolist(), _to_us(pdf["ts"]),
-                                 pdf["event_id"].tolist()):
-                if src is None or e in seen:
-                    continue
-                seen.add(e)
-                pend_src.append(src)
-                pend_ts.append(t)
-                pend_id.append(e)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    order = sorted(range(len(pend_ts)), key=lambda i: (pend_src[i], pend_ts[i], pend_id[i]))
-    flags: list[tuple[str, int]] = []
-    keep = ([], [], [])
-    for i in order:
-        src, t = pend_src[i], pend_ts[i]
-        if t >= watermark_us:
-            for lst, v in zip(keep, (src, t, pend_id[i])):
-                lst.append(v)
-            continue
-        entry = per_source.setdefault(src, [[], None, None])
-        window, ban, _ = entry
-        entry[2] = t
-        if ban is not None and t < ban:
-            continue
-        window = [c for c in window if c >= t - WINDOW_US]
-        window.append(t)
-        if len(window) >= THRESHOLD:
-            flags.append((src, t))
-            entry[1] = t + BAN_US
-            window = []
-        entry[0] = window
-    waiting = set(keep[0])
-    live = {s: v for s, v in per_source.items()
-            if s in waiting or (v[2] is not None and v[2] >= watermark_us - BAN_US - WINDOW_US)}
-    if not keep[0] and not live:
-        state.remove()
-    else:
-        names = sorted(live)
-        state.update((keep[0], keep[1], keep[2], names, [live[n][0] for n in names],
-                      [live[n][1] for n in names], [live[n][2] for n in names]))
-        wakes = list(keep[1]) + [v[2] + BAN_US + WINDOW_US for v in live.values()
-                                 if v[2] is not None]
-        wake_us = min(wakes) + 1000
-        state.setTimeoutTimestamp(max(wake_us // 1000, state.getCurrentWatermarkMs() + 1))
-    if flags:
-        at = pd.to_datetime(pd.Series([t for _, t in flags], dtype="int64"), unit="us")
-        yield pd.DataFrame({"gateway": gateway, "source_ip": [s for s, _ in flags],
-                            "flagged_at": at, "until": at + pd.Timedelta(microseconds=BAN_US)})
+class BurstRule(StatefulProcessor):
+    """Flags one source on one gateway."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._waiting = handle.getListState("waiting", "at long, event_id long")
+        #: Counted failures, and when the last ban ends.
+        self._state = handle.getValueState("state", "counted array<long>, banned_until long")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        # Spark drops rows that were final before this batch, and so copies of processed ones.
+        new = [(r["at"], r["event_id"]) for r in rows]
+        if new and None not in key:
+            self._waiting.appendList(new)
+            self._wake(min(new)[0])
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        final = timerValues.getCurrentWatermarkInMs() * 1000
+        waiting = sorted(set(map(tuple, self._waiting.get())))
+        due = [w for w in waiting if w[0] < final]
+        held = self._state.get()
+        counted, banned_until = (list(held[0]), held[1]) if held else ([], 0)
+        for at, _ in due:
+            if at < banned_until:
+                continue
+            counted = [c for c in counted if c >= at - WINDOW_US] + [at]
+            if len(counted) >= THRESHOLD:
+                yield Row(gateway=key[0], source_ip=key[1], at=at)
+                counted, banned_until = [], at + BAN_US
+        if due:
+            rest = waiting[len(due):]
+            if rest:
+                self._waiting.put(rest)
+                self._wake(rest[0][0])
+            else:
+                self._waiting.clear()
+        needed_until = max([banned_until, *(c + WINDOW_US for c in counted[-1:])])
+        if needed_until >= final:
+            if due:
+                self._state.update((counted, banned_until))
+                self._wake(needed_until)
+        elif held:
+            self._state.clear()
+
+    def _wake(self, at: int) -> None:
+        """Have the rule run once the watermark has passed ``at``."""
+        self._handle.registerTimer(at // 1000 + 1)
+
+    def close(self) -> None:
+        pass
 
 
 def read_event_stream(spark: SparkSession, paths: list[str], table: str,
@@ -163,14 +141,16 @@ def burst_flags(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming flags of failed, non-loopback events, with state keyed by (gateway, source).
 
     A source's rule is sequential, so its state is the smallest unit; no state row grows with
-    the number of sources.
+    the number of sources. Needs :data:`LIST_STATE_STORE` as the state store.
     """
-    failures = (events.withWatermark("ts", lateness)
+    failures = (events.withWatermark("ts", f"{lateness} 1 second")
                 .filter(heartbeat_or(F.col("failed")
                                      & ~F.col("source_ip").startswith(LOOPBACK_PREFIX)))
-                .select("event_id", "gateway", "source_ip", "ts"))
-    return failures.groupBy("gateway", "source_ip").applyInPandasWithState(
-        _burst_state, FLAG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+                .select("event_id", "gateway", "source_ip", "ts", F.unix_micros("ts").alias("at")))
+    flags = failures.groupBy("gateway", "source_ip").transformWithState(
+        BurstRule(), "gateway string, source_ip string, at long", "append", "eventTime")
+    return flags.select("gateway", "source_ip", F.timestamp_micros("at").alias("flagged_at"),
+                        F.timestamp_micros(F.col("at") + BAN_US).alias("until"))
 
 
 def hourly_stream(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -248,5 +228,11 @@ def run_to_table(stream: DataFrame, out_path: str, checkpoint: str,
               .trigger(processingTime="0 seconds"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = writer.start()
-    _drain(query)
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE_KEY)
+    conf.set(STATE_STORE_KEY, LIST_STATE_STORE)
+    try:
+        query = writer.start()
+        _drain(query)
+    finally:
+        conf.set(STATE_STORE_KEY, before)
