@@ -6,7 +6,7 @@ secrets file (``chap-secrets``); every saved edit is one version row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackline.functions.ipv4 import last_octet, prefix24
@@ -172,9 +172,10 @@ def gateway_addresses(versions: DataFrame) -> DataFrame:
 def classify_addresses(addresses: DataFrame, pools: DataFrame | None = None) -> DataFrame:
     """Pool of each address: the gateway LAN's fixed ranges, the WireGuard subnet, else NULL.
 
-    ``pools`` (project, pool, first_ip, last_ip as text, NULL project for
-    all) overrides the defaults where a project defines its own; it is
-    joined on project with a range filter.
+    ``pools`` (project, pool, first_ip, last_ip as text) defines further ones, for all projects
+    where project is NULL. A project's own pools come first, then those for all, then the fixed
+    ranges. Among pools that overlap the smallest wins, then the first by name. Each project's
+    pools travel as one list, so every address is looked up once and none is lost.
     """
     octet = last_octet(F.col("ip"))
     default = F.lit(None).cast("string")
@@ -186,14 +187,23 @@ def classify_addresses(addresses: DataFrame, pools: DataFrame | None = None) ->
     if pools is None:
         return out
     from rackline.functions.ipv4 import ip_to_long
-    own = pools.select("project", F.col("pool").alias("_own"),
-                       ip_to_long(F.col("first_ip")).alias("_lo"),
-                       ip_to_long(F.col("last_ip")).alias("_hi"))
-    matched = (out.withColumn("_n", ip_to_long(F.col("ip")))
-               .join(own, ["project"], "left")
-               .filter(F.col("_own").isNull() | F.col("_n").between(F.col("_lo"), F.col("_hi")))
-               .groupBy("project", "ip", "pool").agg(F.min("_own").alias("_own")))
-    return matched.select("project", "ip", F.coalesce("_own", "pool").alias("pool"))
+    low, high = ip_to_long(F.col("first_ip")), ip_to_long(F.col("last_ip"))
+    ranges = pools.select("project", F.struct(
+        (high - low).alias("width"), F.col("pool").alias("name"), low.alias("low"),
+        high.alias("high")).alias("range"))
+    own = (ranges.filter("project IS NOT NULL").groupBy("project")
+           .agg(F.array_sort(F.collect_set("range")).alias("own")))
+    shared = ranges.filter("project IS NULL").agg(
+        F.array_sort(F.collect_set("range")).alias("shared"))
+    address = ip_to_long(F.col("ip"))
+
+    def smallest(held: str) -> Column:
+        """The first of the sorted ranges that holds the address."""
+        return F.get(F.filter(held, lambda r: address.between(r["low"], r["high"])), F.lit(0))["name"]
+
+    return (out.join(own, "project", "left").crossJoin(F.broadcast(shared))
+            .select("project", "ip", F.coalesce(smallest("own"), smallest("shared"), "pool")
+                    .alias("pool")))
 
 
 def match_arp(observations: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,44 +7,78 @@ Unsafe state: VNC and the lifecycle controller enabled at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_S = 60
+#: Each level's cells are so many times as long as those of the level below.
+GROWTH, LEVELS = 8, 9
+
+
+def _cells(first: Column, last: Column) -> Column:
+    """Cells (level, cell, whole) of the stretch from bucket ``first`` to ``last``.
+
+    The stretch is put together from the longest cells that fit (``whole``). The cells above them,
+    which it only reaches into, are listed too: at most two on each level.
+    """
+    def span(level: int, start: Column, end: Column, whole: bool) -> Column:
+        cells = F.when(start < end, F.sequence(start, end - 1)).otherwise(
+            F.array().cast("array<long>"))
+        return F.transform(cells, lambda c: F.struct(
+            F.lit(level).alias("level"), c.alias("cell"), F.lit(whole).alias("whole")))
+
+    found = []
+    for level in range(LEVELS):
+        size = GROWTH ** level
+        start, end = F.ceil(first / size), F.floor((last + 1) / size)
+        if level < LEVELS - 1:
+            inner_start = F.ceil(first / (size * GROWTH)) * GROWTH
+            inner_end = F.floor((last + 1) / (size * GROWTH)) * GROWTH
+            longer = inner_start < inner_end
+            found += [span(level, start, F.when(longer, inner_start).otherwise(end), True),
+                      span(level, F.when(longer, inner_end).otherwise(end), end, True)]
+        else:
+            found.append(span(level, start, end, True))
+        low, high = F.floor(first / size), F.floor(last / size)
+        found += [span(level, low, F.when(low < start, low + 1).otherwise(low), False),
+                  span(level, high, F.when((high >= end) & ((low < high) | (low >= start)), high + 1)
+                       .otherwise(high), False)]
+    return F.concat(*found)
 
 
 def session_conflicts(sessions: DataFrame, bucket_s: int = BUCKET_S) -> DataFrame:
     """Overlapping pairs on one resource with at least one exclusive session.
 
-    Interval self join: each session is listed in every time bucket it
-    touches; exclusive sessions are joined with all sessions on (resource,
-    bucket), and a pair is kept only in the bucket where its overlap begins,
-    so it appears once. Only pairs sharing a bucket are compared, never all
-    pairs of a resource.
+    Interval self join: a session is put together from cells of growing length, so one of a year
+    takes some tens of rows. Two sessions overlap where a cell that one fills is the same as, or
+    lies above, one that the other fills. A pair is kept only in the cell where its overlap
+    begins, so it appears once, and hardly any pairs are compared that don't overlap.
     """
     s = (sessions.dropDuplicates(["session_id"]).filter(F.col("ended") > F.col("started"))
          .withColumn("exclusive", F.coalesce(F.col("exclusive"), F.lit(False))))
-    first_b = F.floor(F.col("started").cast("long") / bucket_s)
-    last_b = F.floor((F.col("ended").cast("double") - 1e-6) / bucket_s)
+    first = F.floor(F.unix_micros("started") / (bucket_s * 1_000_000))
+    last = F.floor((F.unix_micros("ended") - 1) / (bucket_s * 1_000_000))
     listed = s.select("session_id", "resource_key", "started", "ended", "exclusive",
-                      F.explode(F.sequence(first_b, last_b)).alias("bucket"))
-    a = listed.filter(F.col("exclusive")).select(
-        F.col("session_id").alias("a_id"), "resource_key", "bucket",
-        F.col("started").alias("a_start"), F.col("ended").alias("a_end"))
-    b = listed.select(F.col("session_id").alias("b_id"), "resource_key", "bucket",
-                      F.col("started").alias("b_start"), F.col("ended").alias("b_end"),
-                      F.col("exclusive").alias("b_excl"))
-    start = F.greatest("a_start", "b_start")
-    end = F.least("a_end", "b_end")
-    pairs = (a.join(b, ["resource_key", "bucket"])
-             .filter((F.col("a_id") != F.col("b_id")) & (start < end)
-                     & (~F.col("b_excl") | (F.col("a_id") < F.col("b_id")))
-                     & (F.floor(start.cast("long") / bucket_s) == F.col("bucket"))))
-    overlap_us = (F.unix_micros(end) - F.unix_micros(start))
+                      F.explode(_cells(first, last)).alias("c")).select("*", "c.*")
+    place = ["resource_key", "level", "cell"]
+    a = listed.filter("exclusive").select(
+        *place, F.col("session_id").alias("a_id"), F.col("started").alias("a_start"),
+        F.col("ended").alias("a_end"), F.col("whole").alias("a_whole"))
+    b = listed.select(
+        *place, F.col("session_id").alias("b_id"), F.col("started").alias("b_start"),
+        F.col("ended").alias("b_end"), F.col("exclusive").alias("b_excl"),
+        F.col("whole").alias("b_whole"))
+    met = (a.filter("a_whole").join(b, place)
+           .union(a.filter("NOT a_whole").join(b.filter("b_whole"), place)))
+    start, end = F.greatest("a_start", "b_start"), F.least("a_end", "b_end")
+    size = F.pow(F.lit(GROWTH), "level").cast("long") * (bucket_s * 1_000_000)
+    pairs = met.filter((F.col("a_id") != F.col("b_id")) & (start < end)
+                       & (~F.col("b_excl") | (F.col("a_id") < F.col("b_id")))
+                       & (F.floor(F.unix_micros(start) / size) == F.col("cell")))
     return pairs.select("resource_key",
                         F.least("a_id", "b_id").alias("session_a"),
                         F.greatest("a_id", "b_id").alias("session_b"),
-                        overlap_us.alias("overlap_us"))
+                        (F.unix_micros(end) - F.unix_micros(start)).alias("overlap_us"))
 
 
 def setting_states(captures: DataFrame) -> DataFrame:
@@ -95,7 +129,11 @@ def unsafe_state_intervals(states: DataFrame, bucket_us: int = STATE_BUCKET_US)
         return F.coalesce((vnc == "Enabled") & (lc == "Enabled"), F.lit(False))
 
     both = enabled(F.coalesce("_vnc", "_cv"), F.coalesce("_lc", "_cl"))
-    filled = readings.join(carried, part).withColumn("_both", both)
+    # Of several readings at one time only the last one counts.
+    next_ts = F.lead("ts").over(w_in)
+    filled = (readings.join(carried, part).withColumn("_both", both)
+              .withColumn("_next", next_ts)
+              .filter(F.col("_next").isNull() | (F.col("_next") != F.col("ts"))))
     prev = F.coalesce(F.lag("_both").over(w_in), enabled(F.col("_cv"), F.col("_cl")))
     marks = (filled.withColumn("_prev", prev).filter(F.col("_both") != F.col("_prev"))
              .select("host", "ts", "capture_id", "_both"))

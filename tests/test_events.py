@@ -162,6 +162,37 @@ def test_session_conflicts(spark):
                           ("q", 5, 6, 1_000_000)], key=repr)
 
 
+def test_long_and_short_sessions_equal_all_pairs(spark):
+    rng = random.Random(6)
+    sessions = []
+    for i in range(250):
+        start = rng.randint(0, 400 * 86400)
+        length = rng.choice([0, 1, 59, 60, 600, 86_400, 40 * 86_400, 365 * 86_400])
+        sessions.append((i, f"r{i % 2}", T0 + dt.timedelta(seconds=start),
+                         T0 + dt.timedelta(seconds=start + length), rng.choice([True, False, None])))
+    frame = spark.createDataFrame(sessions + sessions[:9], "session_id long, resource_key string, "
+                                  "started timestamp, ended timestamp, exclusive boolean")
+    want = []
+    for a in sessions:
+        for b in sessions:
+            overlap = (min(a[3], b[3]) - max(a[2], b[2])) // dt.timedelta(microseconds=1)
+            if a[0] < b[0] and a[1] == b[1] and overlap > 0 and (a[4] or b[4]):
+                want.append((a[1], a[0], b[0], overlap))
+    for bucket_s in (60, 7):
+        assert rows(S.session_conflicts(frame, bucket_s)) == sorted(want, key=repr)
+    year = frame.limit(1).select(F.size(S._cells(F.lit(12_345), F.lit(12_345 + 525_600)))).first()[0]
+    assert year < 100
+
+
+def test_readings_at_one_time_count_once(spark):
+    """On, off and on again at one time is one start, and on and off again is none."""
+    states = spark.createDataFrame(
+        [("h", T0, i, v, "Enabled") for i, v in enumerate(["Enabled", "Disabled", "Enabled"])]
+        + [("k", T0, i, v, "Enabled") for i, v in enumerate(["Enabled", "Disabled"])],
+        "host string, ts timestamp, capture_id long, vnc string, lc string")
+    assert rows(S.unsafe_state_intervals(states)) == [("h", T0, None)]
+
+
 def test_unsafe_intervals(spark):
     states = spark.createDataFrame([
         ("h", T0, 1, "Enabled", None), ("h", T0 + dt.timedelta(minutes=1), 2, None, "Enabled"),
@@ -221,6 +252,24 @@ def test_daily_sources_estimate_within_bounds(spark, sf001):
             assert (err == 0).all()
 
 
+def test_own_and_shared_pools(spark):
+    addresses = spark.createDataFrame([(p, f"10.0.0.{o}") for p in ("a", "b") for o in (5, 15, 25, 99)]
+                                      + [("a", "192.168.213.7"), (None, "10.0.0.5"), ("a", None)],
+                                      "project string, ip string")
+    pools = spark.createDataFrame([
+        ("a", "wide", "10.0.0.0", "10.0.0.50"), ("a", "narrow", "10.0.0.10", "10.0.0.20"),
+        (None, "all", "10.0.0.0", "10.0.0.30"), (None, "inner", "10.0.0.5", "10.0.0.6")],
+        "project string, pool string, first_ip string, last_ip string")
+    got = {r[:2]: r[2] for r in map(tuple, N.classify_addresses(addresses, pools).collect())}
+    assert got == {
+        ("a", "10.0.0.5"): "wide", ("a", "10.0.0.15"): "narrow", ("a", "10.0.0.25"): "wide",
+        ("a", "10.0.0.99"): None, ("b", "10.0.0.5"): "inner", ("b", "10.0.0.15"): "all",
+        ("b", "10.0.0.25"): "all", ("b", "10.0.0.99"): None, ("a", "192.168.213.7"): "wireguard",
+        (None, "10.0.0.5"): "inner", ("a", None): None}
+    none = N.classify_addresses(addresses, pools.limit(0))
+    assert rows(none) == rows(N.classify_addresses(addresses))
+
+
 EVENT_QUERIES = ["job_outcomes", "top_failing_sources", "vpn_config_history"]
 
 
