@@ -9,6 +9,7 @@ of a text are turned into a probability by a logistic curve fitted on held-back
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter, defaultdict
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from rackline.llm.texts import per_text
 LEARN_TOXIC, LEARN_ORDINARY = 3000, 9000
 #: Bytes of text compressed at a time, and bytes of each dictionary.
 WINDOW, ORDINARY_BYTES, TOXIC_BYTES = 128, 8192, 2048
+#: Windows of ordinary text to train its dictionary on, picked evenly from whole texts.
+DICTIONARY_WINDOWS = 80_000
 #: A word is typical of toxic text if toxic texts hold it this many times as often as ordinary ones.
 TYPICAL_RATIO = 4
 
@@ -98,8 +101,10 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
             typical.add(word)
     samples = [" ".join(w for w in dict.fromkeys(words) if w in typical).encode()
                for words in texts_words]
-    ordinary = _train_dictionary(ORDINARY_BYTES, [w for t in plain[:2000]
-                                                  for w in _windows(t)[:40]])
+    windows = [w for t in plain for w in _windows(t)]
+    every = -(-len(windows) // DICTIONARY_WINDOWS) or 1
+    ordinary = _train_dictionary(ORDINARY_BYTES, [
+        w for i, w in enumerate(windows) if every == 1 or zlib.crc32(b"%d" % i) % every == 0])
     dictionary = _train_dictionary(TOXIC_BYTES, [t for t in samples if len(t) > 8])
 
     features = _gain_features(ordinary, dictionary)
