@@ -2,8 +2,7 @@
 
 Every speaker takes the assistant's place once: their turns are rendered as the assistant's,
 all others as named users, and the mask marks the characters to learn, which are the
-speaker's own words. System turns stay instructions in every rotation, and a long dialogue's
-later parts repeat those given before.
+speaker's own words. System turns stay instructions in every rotation.
 """
 
 from __future__ import annotations
@@ -11,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Turns per text. A longer dialogue continues in further parts, so no row grows without bound.
-TURNS_PER_PART = 256
 
+def rotate_perspectives(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
+    """One row per speaker of a dialogue, from turns (conv_id, turn, role, text).
 
-def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """One row per part and speaker of a dialogue, from turns (conv_id, turn, role, text).
+    Dialogues come out whole. ``turns_per_part`` cuts them into parts of so many turn numbers
+    where texts must not get longer than a model can take.
 
     Returns conv_id, part, speaker, text, mask (start and end of each stretch to learn, in
     characters of the text) and n_turns, the number of turns in the text. The text of a later part
@@ -29,8 +28,9 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     message = F.struct(
         F.col("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"))
-    placed = turns.select("conv_id", message.alias("message"), F.coalesce(
-        F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long").alias("part"))
+    part = F.lit(0) if turns_per_part is None else F.floor(F.col("turn") / turns_per_part)
+    placed = turns.select("conv_id", message.alias("message"),
+                          F.coalesce(part, F.lit(0)).cast("long").alias("part"))
     speaker = F.col("message.speaker")
     dialogues = placed.groupBy(F.col("conv_id").alias("dialogue")).agg(
         F.array_sort(F.collect_set(F.when(speaker != "system", speaker))).alias("speakers"),

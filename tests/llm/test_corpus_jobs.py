@@ -104,6 +104,19 @@ def test_each_speaker_takes_the_assistants_place_once(spark):
         (part, speaker) for part in (0, 1) for speaker in ("ann", "bob", "unknown")}
 
 
+def test_a_long_dialogue_stays_whole(spark):
+    """A made-up dialogue of 1,000 turns between three speakers."""
+    turns = [("c", 0, "system", "be kind")] + [
+        ("c", i, f"s{i % 3}", f"line {i}") for i in range(1, 1000)]
+    got = {r.speaker: r for r in rotate_perspectives(spark.createDataFrame(
+        turns, "conv_id string, turn long, role string, text string")).collect()}
+    assert set(got) == {"s0", "s1", "s2"}
+    for speaker, r in got.items():
+        assert r.n_turns == 1000 and r.text.startswith("<|system|>\nbe kind\n")
+        assert [r.text[m.start:m.end] for m in r.mask] == [
+            t for _, i, s, t in turns if s == speaker]
+
+
 def test_later_parts_keep_the_instruction_and_all_speakers(spark):
     turns = spark.createDataFrame(
         [(c, *t) for c in (None, 1) for t in (
