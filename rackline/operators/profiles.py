@@ -14,7 +14,7 @@ import xml.etree.ElementTree as ET
 from xml.sax.saxutils import escape, quoteattr
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackline.functions.shipping import ship_by_value
@@ -295,6 +295,42 @@ def audit_settings(parsed: DataFrame) -> DataFrame:
             .withColumn("compliant", (F.col("mismatched") == 0) & (F.col("missing") == 0)))
 
 
+#: How controllers take values that their profiles spell out.
+WRITTEN_VALUES = {"Enabled": "1", "Disabled": "0", "Operator": "3"}
+LIFECYCLE_SETTING = "LifecycleController.LCAttributes.LifecycleControllerState"
+
+
+def repair_server_settings(parsed: DataFrame, out_dir: str) -> DataFrame:
+    """The controller commands that bring each server back to the security baseline.
+
+    Settings that differ or are absent in a server's latest profile are set again, one command
+    each, numbered from 1. The console must never be on together with the lifecycle controller,
+    so that one is switched off first. ``out_dir`` gets one folder per server with one file, its
+    commands in order.
+    """
+    baseline = parsed.sparkSession.createDataFrame(
+        [(f, n, WRITTEN_VALUES.get(v, v)) for f, n, v in SECURITY_BASELINE],
+        "fqdd string, name string, written string")
+    # "Group.1#Name" is written Group.Name; only users keep their number.
+    setting = F.concat_ws(
+        ".", F.substring_index("fqdd", ".", 1), F.when(
+            F.col("name").startswith("Users."), F.substring_index("name", "#", 1))
+        .otherwise(F.substring_index("name", ".", 1)), F.substring_index("name", "#", -1))
+    sound = checked_settings(parsed).filter("value = expected").select("host", "fqdd", "name")
+    wrong = (parsed.filter("ok").select("host").distinct().crossJoin(F.broadcast(baseline))
+             .join(sound, ["host", "fqdd", "name"], "left_anti")
+             .select("host", setting.alias("setting"), "written"))
+    order = Window.partitionBy("host").orderBy(F.col("setting") != LIFECYCLE_SETTING, "setting")
+    commands = wrong.select("host", F.row_number().over(order).cast("int").alias("step"),
+                            F.concat_ws(" ", F.lit("racadm set"), "setting", "written")
+                            .alias("command"))
+    commands.write.parquet(f"{out_dir}/commands")
+    commands = parsed.sparkSession.read.parquet(f"{out_dir}/commands")
+    (commands.repartition("host").sortWithinPartitions("host", "step").select("host", "command")
+     .write.partitionBy("host").text(f"{out_dir}/files"))
+    return commands
+
+
 def prepare_restores(names: DataFrame, docs: DataFrame, out_dir: str) -> DataFrame:
     """The import document of every server, cleaned from its earliest well-formed export.
 

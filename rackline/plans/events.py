@@ -74,6 +74,12 @@ def audit_settings(spark: SparkSession, root: str) -> DataFrame:
     return P.audit_settings(parsed_profiles(spark, root))
 
 
+def repair_server_settings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Controller commands that restore the security baseline, with a file for each server."""
+    return P.repair_server_settings(parsed_profiles(spark, root),
+                                    out_dir or work_dir(spark, "repairs"))
+
+
 def vpn_config_history(spark: SparkSession, root: str) -> DataFrame:
     return N.vpn_config_history(Tables(spark, root).vpn_versions)
 

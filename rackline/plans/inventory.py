@@ -13,6 +13,7 @@ from rackline.operators import vm_entries as E
 from rackline.operators.acceptance import confirm_setting_changes as confirm
 from rackline.operators.catalog import resolve_group_paths
 from rackline.plans.catalog import _catalog, default_project, project_slots
+from rackline.operators.usage import project_last_use as last_use
 from rackline.session import work_dir
 from rackline.sources import captures as CAP
 from rackline.sources.tables import Tables
@@ -142,6 +143,13 @@ def audit_vm_segments(spark: SparkSession, root: str) -> DataFrame:
                                project_slots(spark, root), V.list_vm_nics(t.captures))
 
 
+def project_last_use(spark: SparkSession, root: str) -> DataFrame:
+    """When each project was last used, to ask owners of idle ones for their address."""
+    t = Tables(spark, root)
+    return last_use(project_slots(spark, root), t.auth_events, t.vpn_versions, t.conn_groups,
+                    resolve_group_paths(t.conn_groups), V.list_vms(t.captures))
+
+
 def sync_vm_catalog(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Match the catalog's VM entries with the VMs listed, as a new catalog version."""
     t = Tables(spark, root)
