@@ -11,39 +11,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_S = 60
-#: Each level's cells are so many times as long as those of the level below.
-GROWTH, LEVELS = 8, 9
+#: Cells of each level are 2 ** GROWTH times as long as those of the level below.
+GROWTH = 4
 
 
-def _cells(first: Column, last: Column) -> Column:
-    """Cells (level, cell, whole) of the stretch from bucket ``first`` to ``last``.
+def with_cells(sessions: DataFrame) -> DataFrame:
+    """Each stretch from bucket ``first`` to ``last`` with its cells: level, cell and whole.
 
     The stretch is put together from the longest cells that fit (``whole``). The cells above them,
-    which it only reaches into, are listed too: at most two on each level.
+    which it only reaches into, are listed too: at most two on each level. There are as many
+    levels as the longest stretch needs.
     """
-    def span(level: int, start: Column, end: Column, whole: bool) -> Column:
-        cells = F.when(start < end, F.sequence(start, end - 1)).otherwise(
+    longest = sessions.agg(F.max(F.col("last") - F.col("first") + 1)).first()[0] or 1
+    top = (longest.bit_length() - 1) // GROWTH
+
+    def lower(value: Column, bits: Column) -> Column:
+        return F.call_function("shiftright", value, bits)
+
+    def upper(value: Column, bits: Column) -> Column:
+        return -lower(-value, bits)
+
+    def cells(start: Column, end: Column, whole: int) -> Column:
+        """Cells from ``start`` up to ``end``, the number doubled to hold ``whole`` as last bit."""
+        return F.when(start < end, F.sequence(
+            start * 2 + whole, end * 2 - 2 + whole, F.lit(2).cast("long"))).otherwise(
             F.array().cast("array<long>"))
-        return F.transform(cells, lambda c: F.struct(
-            F.lit(level).alias("level"), c.alias("cell"), F.lit(whole).alias("whole")))
-
-    found = []
-    for level in range(LEVELS):
-        size = GROWTH ** level
-        start, end = F.ceil(first / size), F.floor((last + 1) / size)
-        if level < LEVELS - 1:
-            inner_start = F.ceil(first / (size * GROWTH)) * GROWTH
-            inner_end = F.floor((last + 1) / (size * GROWTH)) * GROWTH
-            longer = inner_start < inner_end
-            found += [span(level, start, F.when(longer, inner_start).otherwise(end), True),
-                      span(level, F.when(longer, inner_end).otherwise(end), end, True)]
-        else:
-            found.append(span(level, start, end, True))
-        low, high = F.floor(first / size), F.floor(last / size)
-        found += [span(level, low, F.when(low < start, low + 1).otherwise(low), False),
-                  span(level, high, F.when((high >= end) & ((low < high) | (low >= start)), high + 1)
-                       .otherwise(high), False)]
-    return F.concat(*found)
+
+    first, after, low, high, start, end = map(F.col, ("first", "_after", "_low", "_high", "_start",
+                                                      "_end"))
+    bits = F.col("level") * GROWTH
+    levels = (sessions.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top))))
+              .withColumn("_after", F.col("last") + 1)
+              .withColumns({"_low": lower(first, bits), "_high": lower(F.col("last"), bits),
+                            "_start": upper(first, bits), "_end": lower(after, bits),
+                            "_inner_start": upper(first, bits + GROWTH) * 2 ** GROWTH,
+                            "_inner_end": lower(after, bits + GROWTH) * 2 ** GROWTH}))
+    longer = (F.col("_inner_start") < F.col("_inner_end")) & (F.col("level") < top)
+    found = F.concat(
+        cells(start, F.when(longer, F.col("_inner_start")).otherwise(end), 1),
+        cells(F.when(longer, F.col("_inner_end")).otherwise(end), end, 1),
+        cells(low, F.when(low < start, low + 1).otherwise(low), 0),
+        cells(high, F.when((high >= end) & ((low < high) | (low >= start)), high + 1)
+              .otherwise(high), 0))
+    return levels.select(*sessions.columns, "level", F.explode(found).alias("_cell")).select(
+        *sessions.columns, "level", lower(F.col("_cell"), F.lit(1)).alias("cell"),
+        (F.col("_cell").bitwiseAND(F.lit(1)) == 1).alias("whole"))
 
 
 def session_conflicts(sessions: DataFrame, bucket_s: int = BUCKET_S) -> DataFrame:
@@ -58,8 +70,8 @@ def session_conflicts(sessions: DataFrame, bucket_s: int = BUCKET_S) -> DataFram
          .withColumn("exclusive", F.coalesce(F.col("exclusive"), F.lit(False))))
     first = F.floor(F.unix_micros("started") / (bucket_s * 1_000_000))
     last = F.floor((F.unix_micros("ended") - 1) / (bucket_s * 1_000_000))
-    listed = s.select("session_id", "resource_key", "started", "ended", "exclusive",
-                      F.explode(_cells(first, last)).alias("c")).select("*", "c.*")
+    listed = with_cells(s.select("session_id", "resource_key", "started", "ended", "exclusive",
+                                 first.alias("first"), last.alias("last")))
     place = ["resource_key", "level", "cell"]
     a = listed.filter("exclusive").select(
         *place, F.col("session_id").alias("a_id"), F.col("started").alias("a_start"),
@@ -71,7 +83,7 @@ def session_conflicts(sessions: DataFrame, bucket_s: int = BUCKET_S) -> DataFram
     met = (a.filter("a_whole").join(b, place)
            .union(a.filter("NOT a_whole").join(b.filter("b_whole"), place)))
     start, end = F.greatest("a_start", "b_start"), F.least("a_end", "b_end")
-    size = F.pow(F.lit(GROWTH), "level").cast("long") * (bucket_s * 1_000_000)
+    size = F.pow(F.lit(2 ** GROWTH), "level").cast("long") * (bucket_s * 1_000_000)
     pairs = met.filter((F.col("a_id") != F.col("b_id")) & (start < end)
                        & (~F.col("b_excl") | (F.col("a_id") < F.col("b_id")))
                        & (F.floor(F.unix_micros(start) / size) == F.col("cell")))

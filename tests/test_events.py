@@ -180,8 +180,9 @@ def test_long_and_short_sessions_equal_all_pairs(spark):
                 want.append((a[1], a[0], b[0], overlap))
     for bucket_s in (60, 7):
         assert rows(S.session_conflicts(frame, bucket_s)) == sorted(want, key=repr)
-    year = frame.limit(1).select(F.size(S._cells(F.lit(12_345), F.lit(12_345 + 525_600)))).first()[0]
-    assert year < 100
+    year = spark.range(1).select(F.lit(12_345).cast("long").alias("first"),
+                                 F.lit(12_345 + 525_600).cast("long").alias("last"))
+    assert S.with_cells(year).count() < 100
 
 
 def test_readings_at_one_time_count_once(spark):
