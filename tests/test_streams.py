@@ -120,6 +120,34 @@ def test_session_conflict_stream_with_restart_equals_batch(spark):
     assert 0 < partial < got.count()
 
 
+def test_session_conflict_stream_packs_crowded_hours(spark, monkeypatch):
+    """Many sessions share few state rows, in batches that meet each other's sessions."""
+    from rackline.operators.sessions import session_conflicts
+    from rackline.streaming import sessions as SS
+    monkeypatch.setattr(SS, "PAIRS_AT_ONCE", 100)
+    t0 = dt.datetime(2026, 1, 1)
+    # Made-up sessions for the test: starts repeat, and some sessions reach into the next hour.
+    made = [(i, f"r{i % 3}", t0 + dt.timedelta(seconds=i * 7 % 3600),
+             t0 + dt.timedelta(seconds=i * 7 % 3600 + i % 97), i % 4 == 0) for i in range(1200)]
+    work = tempfile.mkdtemp(prefix="stream-crowd-")
+    for part in (made[:700], made[600:]):
+        spark.createDataFrame(part, SS.SESSION_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{work}/in")
+    conf = spark.conf.get(SA.STATE_STORE_KEY)
+    spark.conf.set(SA.STATE_STORE_KEY, SA.LIST_STATE_STORE)
+    try:
+        query = (SS.conflict_stream(SS.read_session_stream(spark, f"{work}/in", 1)).writeStream
+                 .format("parquet").option("path", f"{work}/out").trigger(availableNow=True)
+                 .option("checkpointLocation", f"{work}/ckpt").start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(SA.STATE_STORE_KEY, conf)
+    held = max(sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress)
+    assert held < len(made) / 10
+    want = session_conflicts(spark.createDataFrame(made, SS.SESSION_SCHEMA))
+    assert rows(spark.read.parquet(f"{work}/out")) == rows(want)
+
+
 @pytest.mark.parametrize("table, stream, batch", [
     ("auth_events", streams.stream_auth_bursts, A.auth_bursts),
     ("job_events", streams.stream_job_outcomes, J.job_outcomes)])
