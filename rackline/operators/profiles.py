@@ -4,16 +4,18 @@ A profile is an ISO-8859-1 XML export: ``SystemConfiguration`` holding
 ``Component[@FQDD]`` elements (nested under RAID controllers) that hold
 ``Attribute[@Name]`` elements. Components nest to any depth, which a fixed
 ``from_xml`` schema cannot follow, so each document is flattened by a small
-parser running inside ``mapInPandas`` tasks; everything after that is
+parser running inside ``mapInArrow`` tasks; everything after that is
 DataFrame work. Rebuilding documents groups one document's rows per task.
 """
 
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 from xml.sax.saxutils import escape, quoteattr
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ ATTRIBUTE_ROW_SCHEMA = ("profile string, exported_at timestamp, host string, ok
                         "error string, component_path array<string>, fqdd string, pos int, "
                         "name string, value string")
 ATTRIBUTE_COLUMNS = ("profile", "exported_at", "component_path", "fqdd", "pos", "name", "value")
+#: Columns that the parser makes of a document.
+PARSED_TYPES = {"ok": pa.bool_(), "error": pa.string(), "component_path": pa.list_(pa.string()),
+                "fqdd": pa.string(), "pos": pa.int32(), "name": pa.string(), "value": pa.string()}
+#: Attribute rows that a task holds at once, besides those of one document.
+ROWS_AT_ONCE = 5000
 
 
 USERS_COMPONENT = "iDRAC.Embedded.1"
@@ -67,12 +74,12 @@ ACCOUNT_FIXED = (("Enable", "1"), ("IpmiSerialPrivilege", "15"), ("SolEnable", "
 
 # ----------------------------------------------------------------- parsing
 
-def _flatten(profile, exported_at, host, content) -> list[tuple]:
+def _flatten(content: bytes | None) -> list[tuple]:
     """Attribute rows of one document, or one error row when it does not parse."""
     try:
         root = ET.fromstring(bytes(content).decode("iso-8859-1"))
     except (ET.ParseError, TypeError, ValueError) as exc:
-        return [(profile, exported_at, host, False, str(exc), None, None, None, None, None)]
+        return [(False, str(exc), None, None, None, None, None)]
     rows: list[tuple] = []
 
     def walk(elem, path: list[str]) -> None:
@@ -80,9 +87,8 @@ def _flatten(profile, exported_at, host, content) -> list[tuple]:
         for child in elem:
             if child.tag == "Attribute":
                 pos += 1
-                rows.append((profile, exported_at, host, True, None, list(path),
-                             path[-1] if path else None, pos, child.get("Name"),
-                             child.text if child.text != "" else None))
+                rows.append((True, None, path, path[-1] if path else None, pos,
+                             child.get("Name"), child.text if child.text != "" else None))
         for child in elem:
             if child.tag == "Component":
                 inner = path + [child.get("FQDD")]
@@ -90,25 +96,33 @@ def _flatten(profile, exported_at, host, content) -> list[tuple]:
                 walk(child, inner)
                 has_attr = any(c.tag == "Attribute" for c in child)
                 if not has_attr:
-                    rows.insert(before, (profile, exported_at, host, True, None, list(inner),
-                                         inner[-1], None, None, None))
+                    rows.insert(before, (True, None, inner, inner[-1], None, None, None))
 
     walk(root, [])
     if not rows:
-        rows.append((profile, exported_at, host, True, None, None, None, None, None, None))
+        rows.append((True, None, None, None, None, None, None))
     return rows
 
 
-def _parse_batches(batches):
-    cols = ["profile", "exported_at", "host", "ok", "error", "component_path", "fqdd", "pos",
-            "name", "value"]
-    for pdf in batches:
-        out: list[tuple] = []
-        for rec in pdf.itertuples(index=False):
-            out.extend(_flatten(rec.profile, rec.exported_at, rec.host, rec.content))
-        frame = pd.DataFrame(out, columns=cols)
-        frame["pos"] = frame["pos"].astype("Int32")
-        yield frame
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the documents, passed on as soon as there are :data:`ROWS_AT_ONCE`.
+
+    A document gives some hundred times as many rows, so those of a whole batch would not fit.
+    """
+    for docs in batches:
+        # Document number of each row, and the row.
+        of: list[int] = []
+        rows: list[tuple] = []
+        for number, content in enumerate(docs.column("content")):
+            found = _flatten(content.as_py())
+            of += [number] * len(found)
+            rows += found
+            if len(rows) >= ROWS_AT_ONCE or number == docs.num_rows - 1:
+                keys = docs.select(["profile", "exported_at", "host"]).take(pa.array(of, pa.int64()))
+                made = [pa.array(c, kind) for c, kind in zip(zip(*rows), PARSED_TYPES.values())]
+                yield pa.RecordBatch.from_arrays(
+                    [*keys.columns, *made], names=[*keys.schema.names, *PARSED_TYPES])
+                of, rows = [], []
 
 
 def parse_profiles(docs: DataFrame) -> DataFrame:
@@ -119,7 +133,7 @@ def parse_profiles(docs: DataFrame) -> DataFrame:
     with NULL attribute columns.
     """
     return docs.select("profile", "exported_at", "host", "content") \
-        .mapInPandas(_parse_batches, ATTRIBUTE_ROW_SCHEMA)
+        .mapInArrow(_parse_batches, ATTRIBUTE_ROW_SCHEMA)
 
 
 def ingest_profiles(docs: DataFrame, quarantine_path: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rackline.operators import profiles as P
@@ -113,3 +114,20 @@ def test_written_text_keeps_every_character(spark):
         "pos int, name string, value string")
     again = P.ingest_profiles(P.xml_to_docs(P.write_profiles(attributes)))
     assert rows(again, "name", "value") == [("N€", value)]
+
+
+def test_parser_passes_rows_on_before_the_batch_is_done(monkeypatch):
+    monkeypatch.setattr(P, "ROWS_AT_ONCE", 20)
+    n = 40
+    docs = pa.RecordBatch.from_pydict({
+        "profile": [f"p{i}" for i in range(n)], "exported_at": [T0] * n, "host": [None] * n,
+        "content": [DOC.encode("latin-1") if i % 7 else b"<cut" for i in range(n)]})
+    read = []
+    found = P._parse_batches(iter([docs]))
+    for part in found:
+        assert part.num_rows < 20 + 9
+        read += part.to_pylist()
+    assert [r["profile"] for r in read if not r["ok"]] == [f"p{i}" for i in range(0, n, 7)]
+    whole = [r for r in read if r["profile"] == "p39"]
+    assert [r["name"] for r in whole if r["fqdd"] == "iDRAC.Embedded.1"] == [
+        "Users.3#UserName", "VNCServer.1#Enable", "ServerInfo.1#Location", "Empty"]
