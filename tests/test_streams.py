@@ -120,6 +120,19 @@ def test_session_conflict_stream_with_restart_equals_batch(spark):
     assert 0 < partial < got.count()
 
 
+def _most_state_rows(spark, stream, work):
+    """Run ``stream`` into ``work``/out and return how many state rows it held at most."""
+    before = spark.conf.get(SA.STATE_STORE_KEY)
+    spark.conf.set(SA.STATE_STORE_KEY, SA.LIST_STATE_STORE)
+    try:
+        query = (stream.writeStream.format("parquet").option("path", f"{work}/out")
+                 .option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(SA.STATE_STORE_KEY, before)
+    return max(sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress)
+
+
 def test_session_conflict_stream_packs_crowded_hours(spark, monkeypatch):
     """Many sessions share few state rows, in batches that meet each other's sessions."""
     from rackline.operators.sessions import session_conflicts
@@ -133,21 +146,34 @@ def test_session_conflict_stream_packs_crowded_hours(spark, monkeypatch):
     for part in (made[:700], made[600:]):
         spark.createDataFrame(part, SS.SESSION_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{work}/in")
-    conf = spark.conf.get(SA.STATE_STORE_KEY)
-    spark.conf.set(SA.STATE_STORE_KEY, SA.LIST_STATE_STORE)
-    try:
-        query = (SS.conflict_stream(SS.read_session_stream(spark, f"{work}/in", 1)).writeStream
-                 .format("parquet").option("path", f"{work}/out").trigger(availableNow=True)
-                 .option("checkpointLocation", f"{work}/ckpt").start())
-        query.awaitTermination()
-    finally:
-        spark.conf.set(SA.STATE_STORE_KEY, conf)
-    held = max(sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress)
-    assert held < len(made) / 10
+    stream = SS.conflict_stream(SS.read_session_stream(spark, f"{work}/in", 1))
+    assert _most_state_rows(spark, stream, work) < len(made) / 10
     want = session_conflicts(spark.createDataFrame(made, SS.SESSION_SCHEMA))
     assert rows(spark.read.parquet(f"{work}/out")) == rows(want)
 
 
+def test_breach_alerts_keep_few_state_rows_and_count_to_the_edges(spark):
+    t0 = dt.datetime(2026, 1, 5)
+    hour = dt.timedelta(hours=1)
+    # Made-up logins for the test: two sources fail every 30 s and get in now and then, the
+    # first time exactly an hour after their first failure. Every tenth login comes twice.
+    made = [(i, "g", f"10.0.0.{i % 2}", t0 + dt.timedelta(seconds=30 * (i // 2)), None,
+             i // 2 % 40 != 0 or i < 2) for i in range(800)]
+    work = tempfile.mkdtemp(prefix="stream-breach-")
+    schema = ("event_id long, gateway string, source_ip string, ts timestamp, user_name string, "
+              "failed boolean")
+    spark.createDataFrame(made + made[::10], schema).coalesce(1).write.parquet(f"{work}/in")
+    SA.write_heartbeat(spark, f"{work}/end", "auth_events")
+    stream = SA.breach_alerts(SA.read_event_stream(
+        spark, [f"{work}/in", f"{work}/end"], "auth_events"))
+    assert _most_state_rows(spark, stream, work) < len(made) / 10
+    want = {e[0]: sum(f[5] and f[2] == e[2] and e[3] - hour <= f[3] <= e[3] for f in made)
+            for e in made if not e[5]}
+    assert max(want.values()) > 100
+    assert rows(spark.read.parquet(f"{work}/out"), "event_id", "failures") == sorted(
+        ((i, n) for i, n in want.items() if n >= 6), key=repr)
+
+
 @pytest.mark.parametrize("table, stream, batch", [
     ("auth_events", streams.stream_auth_bursts, A.auth_bursts),
     ("job_events", streams.stream_job_outcomes, J.job_outcomes)])
